@@ -117,9 +117,12 @@ def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
     the summed value of the rows that cover them (exactly 0 in gaps; equal
     neighbours are not merged).  Rows are first reduced to signed deltas per
     distinct boundary, so a hot key costs its distinct boundaries, not its
-    rows.  Returns ``keys + [start, end, out]``.
+    rows.  A row with ``end < start`` covers nothing.  Returns
+    ``keys + [start, end, out]``.
     """
-    fp = to_fixed_point(F.col(value))
+    # A row whose end precedes its start covers nothing, but its times
+    # still bound intervals.
+    fp = F.when(F.col(end) > F.col(start), to_fixed_point(F.col(value))).otherwise(F.lit(0).cast("long"))
     deltas = rows.select(*keys, F.explode(F.array(
         F.struct(F.col(start).alias("t"), fp.alias("d")),
         F.struct(F.col(end).alias("t"), (-fp).alias("d")),
