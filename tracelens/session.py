@@ -52,3 +52,31 @@ def shared_folder(spark: SparkSession) -> str:
         sc.setCheckpointDir(folder)
         return folder
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tracelens`` importable by Python workers of a local session.
+
+    Pandas-backed operators run the package's functions inside Python
+    workers.  On a cluster the package is installed on the executors or
+    passed with ``--py-files``; a local session started from a source tree
+    gets a zip of the package added once.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.getConf().get("spark.tracelens.shipped", "") == "1":
+        return
+    if getattr(sc, "_tracelens_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tracelens-pkg-"), "tracelens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._tracelens_shipped = True
