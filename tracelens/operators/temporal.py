@@ -18,7 +18,9 @@ FIXED_POINT_SCALE = 1e12
 
 
 def to_fixed_point(value: Column) -> Column:
-    return F.round(value * F.lit(FIXED_POINT_SCALE)).cast("long")
+    # floor(x + 0.5) stays in generated code; Spark's round on doubles
+    # goes through a decimal object per value.
+    return F.floor(value * F.lit(FIXED_POINT_SCALE) + F.lit(0.5)).cast("long")
 
 
 def from_fixed_point(value: Column) -> Column:

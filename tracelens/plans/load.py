@@ -70,8 +70,10 @@ def interval_evictions(machine_events: DataFrame, task_events: DataFrame, task_u
     evictions = (task_events.filter((F.col("event_type") == EVICT) & F.col("machine_id").isNotNull())
                  .groupBy("machine_id", "time").agg(F.count("*").alias("n")))
     evicted_machines = evictions.select("machine_id").distinct()
-    intervals = (_loaded_intervals(machine_events, task_usage, resources)
-                 .join(evicted_machines, "machine_id", "left_semi")
+    # Only machines with an eviction take part: drop the other machines'
+    # usage rows before the sweep rather than after it.
+    usage = task_usage.join(evicted_machines, "machine_id", "left_semi")
+    intervals = (_loaded_intervals(machine_events, usage, resources)
                  .select("resource", "machine_id", "start_time", "end_time", "utilization"))
     points = evictions.select("machine_id", "time", "n", F.explode(
         F.array(*[F.lit(r) for r in resources])).alias("resource"))
@@ -147,10 +149,10 @@ def overcommitted_time(machine_events: DataFrame, task_usage: DataFrame) -> Data
 
 _TIMELINE_SQL = """
 WITH vals AS (
-  SELECT 'cpu' AS resource, machine_id, start_time, end_time, round(cpu_rate * 1e12)::BIGINT AS v
+  SELECT 'cpu' AS resource, machine_id, start_time, end_time, floor(cpu_rate * 1e12 + 0.5)::BIGINT AS v
   FROM task_usage WHERE cpu_rate IS NOT NULL
   UNION ALL
-  SELECT 'mem', machine_id, start_time, end_time, round(canonical_memory_usage * 1e12)::BIGINT
+  SELECT 'mem', machine_id, start_time, end_time, floor(canonical_memory_usage * 1e12 + 0.5)::BIGINT
   FROM task_usage WHERE canonical_memory_usage IS NOT NULL),
 b AS (SELECT DISTINCT resource, machine_id, t FROM (
         SELECT resource, machine_id, start_time AS t FROM vals
