@@ -155,3 +155,55 @@ def test_usage_timeline_conserves_area(spark):
     assert area == pytest.approx(want, rel=1e-9)
     per = tl.groupBy("machine_id").agg(F.count("*").alias("n"), F.count_distinct("start_time").alias("d"))
     assert per.filter("n != d").count() == 0
+
+
+def _brute_capacity_timeline(rows, t0=600_000_000):
+    rows = [r for r in rows if r[1] is not None and r[2] is not None and r[3] is not None]
+    if not rows:
+        return []
+    horizon = max(r[1] for r in rows)
+    pieces = []
+    by_machine = {}
+    for m, t, e, c in rows:
+        by_machine.setdefault(m, []).append((t, e, c))
+    for events in by_machine.values():
+        events.sort()
+        on, cap, clock = True, events[0][2], t0
+        for t, e, c in events:
+            if t < t0:
+                on = e != 1
+                continue
+            if t > clock:
+                pieces.append((clock, t, on, cap))
+            clock = t
+            if e == 0:
+                on = True
+            elif e == 1:
+                on = False
+            elif e == 2:
+                cap = c
+        if horizon > clock:
+            pieces.append((clock, horizon, on, cap))
+    cuts = sorted({p[0] for p in pieces} | {p[1] for p in pieces})
+    steps = []
+    for a, b in zip(cuts, cuts[1:]):
+        live = [p for p in pieces if p[0] <= a < p[1] and p[2]]
+        value = (sum(p[3] for p in live), len(live))
+        if steps and steps[-1][2:] == value:
+            steps[-1] = (steps[-1][0], b) + value
+        else:
+            steps.append((a, b) + value)
+    return steps
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cluster_capacity_timeline_matches_simulation(spark, folder):
+    from tracelens.plans import machines
+    me = read_table(spark, data_dir(folder), "machine_events")
+    want = _brute_capacity_timeline([tuple(r) for r in me.select("machine_id", "time", "event_type", "cpus")
+                                     .collect()])
+    got = sorted((r["start_time"], r["end_time"], r["online_cpus"], r["n_on"])
+                 for r in machines.cluster_capacity_timeline(me).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[0] == w[0] and g[1] == w[1] and g[3] == w[3] and g[2] == pytest.approx(w[2])

@@ -2,12 +2,12 @@
 
 from tracelens.functions.rounding import round_half_even_exact, round_half_up
 from tracelens.functions.columns import (
-    ratio, pct, nullsafe_struct_max, trace_day, trace_hour, trace_bucket,
+    ratio, pct, trace_day, trace_hour, trace_bucket,
     machine_id_text,
 )
 
 __all__ = [
     "round_half_even_exact", "round_half_up", "ratio", "pct",
-    "nullsafe_struct_max", "trace_day", "trace_hour", "trace_bucket",
+    "trace_day", "trace_hour", "trace_bucket",
     "machine_id_text",
 ]

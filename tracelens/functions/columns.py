@@ -22,11 +22,6 @@ def pct(num: Column | str, den: Column | str) -> Column:
     return F.lit(100.0) * ratio(num, den)
 
 
-def nullsafe_struct_max(*cols: Column | str) -> Column:
-    """Struct whose ordering puts null fields lowest (Spark's struct order)."""
-    return F.struct(*[_c(c) for c in cols])
-
-
 def trace_bucket(time: Column | str, width_us: int) -> Column:
     """Zero-based bucket number of a trace time, measured from the window start."""
     return F.floor((_c(time) - F.lit(WINDOW_START)) / F.lit(width_us)).cast("bigint")

@@ -27,10 +27,6 @@ def from_fixed_point(value: Column) -> Column:
     return value.cast("double") / F.lit(FIXED_POINT_SCALE)
 
 
-def _cols(names) -> list[Column]:
-    return [F.col(n) for n in names]
-
-
 # ---------------------------------------------------------------------------
 # State segments over an on/off event log
 # ---------------------------------------------------------------------------

@@ -86,10 +86,8 @@ def reschedule_delay_quantiles(task_events: DataFrame,
     agg = delays.agg(F.count("*").alias("n"),
                      F.percentile_approx("delay_us", qs, accuracy).alias("v"))
     nulls = F.array(*[F.lit(None).cast("long") for _ in quantiles])
-    return (agg.select("n", F.arrays_zip(qs.alias("quantile"), F.coalesce("v", nulls).alias("delay_us"))
-                       .alias("z"))
-            .select(F.col("z.quantile").alias("quantile"), "n", F.col("z.delay_us").alias("delay_us"))
-            .select(F.explode(F.arrays_zip("quantile", "delay_us")).alias("e"), "n")
+    pairs = F.arrays_zip(qs.alias("quantile"), F.coalesce("v", nulls).alias("delay_us"))
+    return (agg.select("n", F.explode(pairs).alias("e"))
             .select(F.col("e.quantile").alias("quantile"), "n",
                     F.col("e.delay_us").cast("long").alias("delay_us")))
 
