@@ -130,8 +130,9 @@ def _brute_components(rows):
     return {j: (min(c), len(c)) for c in comps.values() for j in c}
 
 
-def test_colocation_components_match_brute_force(spark):
-    rnd = random.Random(3)
+@pytest.mark.parametrize("seed", [3, 11, 29])
+def test_colocation_components_match_brute_force(spark, seed):
+    rnd = random.Random(seed)
     rows = []
     for _ in range(300):
         m, j, s = rnd.randrange(6), rnd.randrange(40), rnd.randrange(0, 1000)
@@ -145,6 +146,14 @@ def test_colocation_components_match_brute_force(spark):
     assert got == _brute_components(rows)
 
 
+def test_colocation_components_on_trace_match_brute_force(spark):
+    tu = read_table(spark, data_dir("sf0.01"), "task_usage")
+    rows = [tuple(r) for r in tu.select("machine_id", "job_id", "start_time", "end_time").distinct().collect()]
+    got = {r["job_id"]: (r["component"], r["component_size"])
+           for r in colocation.job_colocation_components(tu).collect()}
+    assert got == _brute_components(rows)
+
+
 def test_usage_timeline_conserves_area(spark):
     path = data_dir("sf0.01")
     tu = read_table(spark, path, "task_usage")

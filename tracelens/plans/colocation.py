@@ -24,24 +24,42 @@ from tracelens.sources.tables import read_table
 
 
 def colocation_links(task_usage: DataFrame) -> DataFrame:
-    """``(job_id, rep)`` links: each job of a machine cluster to the cluster's smallest job."""
+    """``(job_id, rep)`` links: each job of a machine cluster to the cluster's smallest job.
+
+    Clusters are found on distinct start times, not on rows: per machine and
+    start time only the largest end matters for where clusters break, so a
+    machine with a huge number of rows costs its distinct start times in the
+    ordered pass.  Rows then find their cluster by an equi-join on
+    (machine, start time).
+    """
     rows = task_usage.select("machine_id", "job_id", "start_time", "end_time").distinct()
-    proper = F.col("end_time") > F.col("start_time")
-    lo = F.least("start_time", "end_time")
-    hi = F.greatest("start_time", "end_time")
-    # Degenerate rows sort before proper rows starting at the same time, so
-    # the running maximum they see comes from rows starting strictly earlier.
-    keyed = rows.withColumn("_lo", lo).withColumn("_hi", hi).withColumn("_proper", proper)
-    w = Window.partitionBy("machine_id").orderBy("_lo", "_proper", "end_time", "job_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.max(F.when(F.col("_proper"), F.col("end_time"))).over(before)
-    opens = F.col("_proper") & (prev_max.isNull() | (F.col("start_time") >= prev_max))
-    tagged = (keyed.withColumn("_prev_max", prev_max)
-              .withColumn("_open", opens.cast("int"))
-              .withColumn("_cluster", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    member = F.col("_proper") | (F.col("_prev_max") > F.col("_hi"))
-    members = (tagged.filter(member & (F.col("_cluster") > 0))
-               .select("machine_id", "_cluster", "job_id").distinct())
+    proper = rows.filter(F.col("end_time") > F.col("start_time"))
+    degenerate = (rows.filter(F.col("end_time") <= F.col("start_time"))
+                  .select("machine_id", "job_id", F.col("end_time").alias("lo"), F.col("start_time").alias("hi")))
+    starts = proper.groupBy("machine_id", F.col("start_time").alias("t")).agg(F.max("end_time").alias("max_end"))
+    # Degenerate rows are looked up at their low end, before proper rows
+    # starting at the same time, so the running maximum they see comes from
+    # rows starting strictly earlier.
+    points = degenerate.select("machine_id", F.col("lo").alias("t")).distinct()
+    merged = (starts.select("machine_id", "t", F.lit(1).alias("kind"), "max_end")
+              .unionByName(points.select("machine_id", "t", F.lit(0).alias("kind"),
+                                         F.lit(None).cast("long").alias("max_end"))))
+    w = Window.partitionBy("machine_id").orderBy("t", "kind")
+    prev_max = F.max("max_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (F.col("kind") == 1) & (F.col("_prev_max").isNull() | (F.col("t") >= F.col("_prev_max")))
+    tagged = (merged.withColumn("_prev_max", prev_max)
+              .withColumn("_cluster", F.sum(opens.cast("int")).over(
+                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    start_cluster = tagged.filter(F.col("kind") == 1).select("machine_id", F.col("t").alias("start_time"),
+                                                             "_cluster")
+    point_cluster = tagged.filter(F.col("kind") == 0).select("machine_id", F.col("t").alias("lo"),
+                                                             "_cluster", "_prev_max")
+    proper_members = proper.join(start_cluster, ["machine_id", "start_time"]).select(
+        "machine_id", "_cluster", "job_id")
+    degenerate_members = (degenerate.join(point_cluster, ["machine_id", "lo"])
+                          .filter((F.col("_cluster") > 0) & (F.col("_prev_max") > F.col("hi")))
+                          .select("machine_id", "_cluster", "job_id"))
+    members = proper_members.unionByName(degenerate_members).distinct()
     reps = members.groupBy("machine_id", "_cluster").agg(F.min("job_id").alias("rep"))
     return members.join(reps, ["machine_id", "_cluster"]).select("job_id", "rep").distinct()
 
