@@ -63,7 +63,7 @@ def interval_evictions(machine_events: DataFrame, task_events: DataFrame, task_u
 
     An eviction at ``t`` counts in the interval with ``start <= t < end``.
     In ``literal`` mode a machine whose earliest eviction precedes its first
-    interval counts 0 everywhere, as the original pointer walk did.
+    interval counts 0 everywhere.
     """
     if mode not in (INTENDED, LITERAL):
         raise ValueError(f"unknown mode {mode!r}")

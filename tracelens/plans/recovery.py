@@ -28,8 +28,7 @@ def task_transitions(task_events: DataFrame, mode: str = INTENDED) -> DataFrame:
 
     ``intended``: FAIL and SCHEDULE rows; each FAIL directly followed by a
     SCHEDULE is a reschedule.  ``literal``: rows of task indexes 1 and 3, all
-    event types; every adjacent pair whose event type differs counts, as the
-    original script's filter on the task index did.
+    event types; every adjacent pair whose event type differs counts.
     """
     rows = task_events.select(*_REQUIRED, "scheduling_class").dropna(subset=_REQUIRED)
     if mode == INTENDED:

@@ -89,7 +89,7 @@ def eviction_probability(task_events: DataFrame, mode: str = INTENDED) -> DataFr
     """Probability that a task is evicted, per scheduling class.
 
     ``intended`` divides by distinct tasks in the class; ``literal`` by the
-    class's event rows, as the original batch script did.
+    class's event rows.
     """
     if mode not in (INTENDED, LITERAL):
         raise ValueError(f"unknown mode {mode!r}")
