@@ -1,11 +1,12 @@
 """Connected components of a large undirected graph.
 
-Min-label propagation with pointer jumping: every node starts with its own
-id as label, takes the smallest label among itself and its neighbours, then
-jumps to its label's label.  Jumping halves chains, so the number of rounds
-grows with the logarithm of the component diameter.  Each round is a few
-joins and aggregations; its labels are checkpointed into the shared folder
-to cut the lineage, so a lost executor costs one round, not the whole run.
+Alternating star contraction: every round first points the larger neighbours
+of each node at its smallest neighbour (large star), then does the same for
+the smaller ones (small star).  A component ends as a star around its
+smallest node after a number of rounds that grows with the logarithm of its
+size.  Only nodes that have edges take part, a hub's edges are minimised in
+partial aggregates before the shuffle, and every half round is checkpointed
+into the shared folder, so a lost executor costs that half round only.
 """
 
 from __future__ import annotations
@@ -17,31 +18,37 @@ from tracelens.session import shared_folder
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "id",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where component is the smallest node id of the
-    node's connected component.  ``edges`` may contain both directions and
-    repeats; nodes without edges are their own component."""
-    spark = nodes.sparkSession
-    shared_folder(spark)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .filter(F.col("a") != F.col("b"))
-            .distinct()
-            .checkpoint())
-    labels = nodes.select(F.col(node).alias("v")).distinct().withColumn("c", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        via_edges = (both.join(labels.withColumnRenamed("v", "b"), "b")
-                     .groupBy("a").agg(F.min("c").alias("m")))
-        spread = (labels.join(via_edges.withColumnRenamed("a", "v"), "v", "left")
-                  .select("v", F.least("c", F.coalesce("m", "c")).alias("c")))
-        jumped = (spread.alias("x")
-                  .join(spread.alias("y"), F.col("x.c") == F.col("y.v"), "left")
-                  .select(F.col("x.v").alias("v"),
-                          F.least(F.col("x.c"), F.coalesce(F.col("y.c"), F.col("x.c"))).alias("c"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("c", "old"), "v")
-                   .filter(F.col("c") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    node's connected component.
+
+    ``edges`` may contain both directions, loops and repeats; rows with a null
+    end are no edges.  Nodes without edges are their own component, repeated
+    nodes appear once.  Runs until no edge changes, however long a chain is.
+    """
+    shared_folder(nodes.sparkSession)
+    stars = (edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
+             .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+             .filter("u != v").distinct().checkpoint())
+    before = _state(stars)
+    while before["n"]:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("low"))
+        large = (both.filter("v > u").join(lowest, "u")
+                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct().checkpoint())
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        stars = (large.join(lowest, "u")
+                 .select(F.when(F.col("v") == F.col("low"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                         F.col("low").alias("v")).distinct().checkpoint())
+        after = _state(stars)
+        if after == before:
             break
-    return labels.select(F.col("v").alias(node), F.col("c").alias("component"))
+        before = after
+    names = nodes.select(F.col(node).alias("u")).distinct()
+    return (names.join(stars, "u", "left")
+            .select(F.col("u").alias(node), F.coalesce("v", "u").alias("component")))
+
+
+def _state(edges: DataFrame):
+    """Number and order-free digest of the edges: equal when nothing changed."""
+    return edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("digest")).first()
