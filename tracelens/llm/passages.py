@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SECTION_WORDS = 1 << 16     # longer documents are looked at in overlapping sections
-SLICE_BYTES = 1 << 22       # text hashed at once
+SLICE_BYTES = 1 << 20       # text hashed at once
 BLOCK_BITS = 20             # cells in one block of the sketch, as a power of two
 ANCHOR_WORDS = 8
 
@@ -124,7 +124,7 @@ def repeated_cells(docs: DataFrame, size: int, bits: int) -> DataFrame:
                 # Neighbouring windows with one anchor count once.
                 new = np.diff(anchor, prepend=~anchor[:1]).astype(bool) | np.diff(number, prepend=-1).astype(bool)
                 held.append(anchor[new])
-                if sum(map(len, held)) >= 1 << 22:
+                if sum(map(len, held)) >= 1 << 21:
                     yield sketch(np.concatenate(held))
                     held = []
         if held:
@@ -173,18 +173,20 @@ def repeated_cells(docs: DataFrame, size: int, bits: int) -> DataFrame:
 def repeated_windows(docs: DataFrame, size: int, bits: int) -> DataFrame:
     """``(id, at)``: starts of the windows that a document with a smaller id holds too."""
     sc = docs.sparkSession.sparkContext
-    sketch = np.zeros((2, 1 << bits >> 3), np.uint8)
-    step = 1 << BLOCK_BITS >> 3
+    line_bytes, block_bytes = 1 << bits >> 3, 1 << BLOCK_BITS >> 3
+    sketch = bytearray(2 * line_bytes)
     for row in repeated_cells(docs, size, bits).toLocalIterator():
-        sketch[row["line"], row["block"] * step:(row["block"] + 1) * step] = _unpack(row["more"])
-    shared = sc.broadcast(sketch)
+        start = row["line"] * line_bytes + row["block"] * block_bytes
+        sketch[start:start + block_bytes] = zlib.decompress(row["more"])
+    shared = sc.broadcast(bytes(sketch))
 
     def suspects(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lines = np.frombuffer(shared.value, np.uint8).reshape(2, -1)
         for frame in frames:
             ids = frame["id"].to_numpy()
             for number, start, anchor, key, check in windows([t or b"" for t in frame["text"]], size):
                 seen = np.ones(len(anchor), bool)
-                for line, cells in zip(shared.value, sketch_cells(anchor, bits)):
+                for line, cells in zip(lines, sketch_cells(anchor, bits)):
                     seen &= (line[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
                 yield settle(pd.DataFrame({"key": key[seen], "check": check[seen],
                                            "id": ids[number[seen]], "at": start[seen].astype(np.int32)}))
@@ -198,18 +200,17 @@ def repeated_windows(docs: DataFrame, size: int, bits: int) -> DataFrame:
 def settle(rows: pd.DataFrame) -> pd.DataFrame:
     """Mark as ``lost`` the windows that a smaller document of the slice holds.
 
-    Their place in the search is then free: they get a key of their own, so a
-    very common window sends one document per slice to its group.
+    They need no group any more and go by their document instead, so a very
+    common window sends one document per slice to its group.
     """
-    key, check, doc, at = (rows[c].to_numpy() for c in ("key", "check", "id", "at"))
+    key, check, doc = (rows[c].to_numpy() for c in ("key", "check", "id"))
     order = np.lexsort((doc, check, key))
     opens = np.ones(len(order), bool)
     opens[1:] = np.diff(key[order]).astype(bool) | np.diff(check[order]).astype(bool)
     lowest = doc[order][np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
     lost = np.zeros(len(order), bool)
     lost[order] = doc[order] != lowest
-    own = (doc * 2654435761 + at) * -7046029254386353131
-    return rows.assign(key=np.where(lost, own, key), lost=lost)
+    return rows.assign(key=np.where(lost, doc, key), check=np.where(lost, np.int32(0), check), lost=lost)
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13, *, id_col: str = "doc_id",
