@@ -19,15 +19,22 @@ from pyspark.sql import functions as F
 SHARE = 2048
 
 
+def with_company(members: DataFrame, bucket: list[str]) -> DataFrame:
+    """The members of buckets that hold two or more."""
+    shared = members.groupBy(*bucket).agg(F.count("*").alias("n")).filter("n > 1").select(*bucket)
+    return members.join(shared, bucket, "left_semi")
+
+
 def cells(members: DataFrame, bucket: list[str], member: str) -> DataFrame:
-    """``members`` of buckets that hold two or more, dealt into cells.
+    """``members`` dealt into cells, those of large buckets once per share.
 
     Adds ``share`` (the member's own share) and ``low``, ``high`` (the shares
     that meet in the cell).  A bucket of one share has one cell.
     """
-    sizes = (members.groupBy(*bucket).agg(F.count("*").alias("n")).filter("n > 1")
+    large = (members.groupBy(*bucket).agg(F.count("*").alias("n")).filter(F.col("n") > SHARE)
              .select(*bucket, F.ceil(F.col("n") / SHARE).cast("int").alias("shares")))
-    dealt = (members.join(sizes, bucket)
+    dealt = (members.join(large, bucket, "left")
+             .withColumn("shares", F.coalesce("shares", F.lit(1)))
              .withColumn("share", F.pmod(F.xxhash64(member), F.col("shares")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))))
     return (dealt.withColumn("low", F.least("share", "other")).withColumn("high", F.greatest("share", "other"))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.llm.buckets import Groups, cell_frames, cells, pairs
+from tracelens.llm.buckets import Groups, cell_frames, cells, pairs, with_company
 from tracelens.operators.graph import connected_components
 from tracelens.session import shared_folder
 
@@ -125,7 +125,7 @@ def close_vectors(vectors: DataFrame, threshold: float, *, id_col: str = "vec_id
         return pd.DataFrame({"item": items[found], "n": n[found], "root": items[groups.root[found]]})
 
     # Only vectors that share a bucket travel.
-    dealt = cells(members, bucket, "item").join(coded.select("item", "copies", "vector", "codes"), "item")
+    dealt = cells(with_company(members, bucket), bucket, "item").join(coded.select("item", "copies", "vector", "codes"), "item")
     met = cell_frames(dealt, bucket, compare, "item long, n long, root long").checkpoint()
     names = distinct.select("item", "label", "vector", "rep", "copies")
     groups = connected_components(distinct.select("item"), met, node="item", src="item", dst="root")
