@@ -45,12 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every text, as little-endian unsigned 32-bit integers, with
-    a check that they decode to the text."""
-    ranks = queries.rank_file()
-    ids = docs.select("doc_id", "source", "text", bpe.encode(F.col("text"), ranks).alias("token_ids"))
-    return ids.select("doc_id", "source", bpe.n_tokens(F.col("token_ids")).alias("n_tokens"), "token_ids",
-                      (bpe.decode(F.col("token_ids"), ranks) == F.col("text").cast("binary")).alias("decodes"))
+    """Token ids of every text, as little-endian unsigned 32-bit integers."""
+    encoded = bpe.encode(docs, queries.rank_file(), ["doc_id", "source"])
+    return encoded.select("doc_id", "source", bpe.n_tokens(F.col("token_ids")).alias("n_tokens"), "token_ids")
 
 
 STAGES = [

@@ -25,5 +25,5 @@ def test_stages_take_effect(documents, spark, tmp_path):
             kept.append({r.doc_id: r.text for r in docs.collect()})
     assert set(kept[0]) == set(range(24)) and set(kept[1]) == set(range(22))
     assert kept[2] == kept[1] | {21: texts[21].removeprefix(passage + " ")}
-    assert docs.filter("NOT decodes").count() == 0 and docs.count() >= len(kept[3])
+    assert set(kept[3]) <= set(kept[2]) and {r.doc_id for r in docs.filter("n_tokens > 0").collect()} == set(kept[3])
     assert corpus_pipeline.run(spark, str(tmp_path)).exceptAll(docs).count() == 0

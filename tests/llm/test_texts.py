@@ -49,13 +49,13 @@ def test_tokens_equal_a_sequential_encoder(documents, tokenizer):
     rng = random.Random(1)
     mixed = ["".join(rng.choices("aAb \u00e91\u00b2\t\n.'s\u00df\u4f60\u00a0_-", k=rng.randint(1, 30))) for _ in range(500)]
     given = ODD + texts(1) + mixed + ["".join(rng.choices("abcab", k=3000)), "the" * 1500]
-    rows = (documents(given).select("doc_id", "text", bpe.encode(F.col("text"), tokenizer).alias("ids"))
+    rows = (bpe.encode(documents(given), tokenizer, ["doc_id", "text"]).withColumnRenamed("token_ids", "ids")
             .withColumn("back", bpe.decode(F.col("ids"), tokenizer)).withColumn("n", bpe.n_tokens(F.col("ids"))).collect())
     assert len(rows) == len(given)
     for row in rows:
         ids = [int.from_bytes(row.ids[i:i + 4], "little") for i in range(0, len(row.ids), 4)]
         assert ids == known.encode_ordinary(row.text or "")
-        assert bytes(row.back) == (row.text or "").encode() and row.n == len(ids)
+        assert row.back == row.decoded == (row.text or "").encode() and row.n == len(ids)
 
 
 def test_measures_equal_their_definitions(documents):
@@ -187,7 +187,7 @@ def test_language_learns_and_reads_whole_texts(documents):
 def test_empty_tables(documents, tokenizer):
     none = documents(["x"]).filter("doc_id < 0")
     assert language.fit(none) is None
-    for result in (none.select(bpe.encode(F.col("text"), tokenizer)), quality.ablations(quality.ledger(none)),
+    for result in (bpe.encode(none, tokenizer, ["doc_id"]), quality.ablations(quality.ledger(none)),
                    simhash.near_duplicates(none, 4, 4), passages.remove_repeated_passages(none, sketch_bits=20),
                    licences.recognise(none), none.select(language.predict(F.col("text"), None))):
         assert result.count() == 0

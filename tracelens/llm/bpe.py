@@ -17,9 +17,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,7 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int32(2**31 - 1)   # rank of a pair that no token spells
 LONG_PIECE = 1024            # symbols; longer pieces are merged on their own
 MATRIX_CELLS = 1 << 19       # bound on a padded matrix
-KNOWN_WORDS = 300_000        # bound on the words a worker remembers
+KNOWN_WORDS = 200_000        # bound on the words a worker remembers
+SLICE_BYTES = 1 << 21        # text encoded at once
 #: White space with the word behind it.  No match of the split pattern crosses
 #: the end of such a stretch, so equal stretches have equal tokens.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -200,21 +204,47 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text column as one binary of little-endian unsigned
-    32-bit integers, without special tokens.  A null or empty text has none."""
-
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(codec(rank_file, pattern).encode([t if isinstance(t, str) else None for t in texts]),
-                            dtype=object)
+def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Stretches of rows that hold about ``limit`` bytes, or one longer row."""
+    start, held = 0, 0
+    for row, size in enumerate(sizes.tolist()):
+        if held and held + size > limit:
+            yield start, row
+            start, held = row, 0
+        held += size
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
+def encode(docs: DataFrame, rank_file: bytes, keep: list[str], *, text_col: str = "text",
+           pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``token_ids`` and ``decoded``.
+
+    ``token_ids`` is one binary of little-endian unsigned 32-bit integers,
+    without special tokens; ``decoded`` holds the bytes that they spell.  Both
+    are empty for a null or empty text.  Every row gives one row; the new
+    columns replace kept ones of their names.
+    """
+    keep = [c for c in keep if c not in ("token_ids", "decoded")]
+    schema = StructType([*docs.select(*keep).schema, StructField("token_ids", BinaryType()),
+                         StructField("decoded", BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(rank_file, pattern)
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column(len(keep))), 0).to_numpy(zero_copy_only=False)
+            for start, stop in slices(sizes, SLICE_BYTES):
+                part = batch.slice(start, stop - start)
+                ids = own.encode(part.column(len(keep)).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())],
+                    names=schema.names)
 
-    return encoded(text)
+    return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, schema)
 
 
 def decode(ids: Column, rank_file: bytes) -> Column:
-    """The bytes that the token ids of ``encode`` spell; null stays null."""
+    """The bytes that a column of token ids from ``encode`` spells; null stays null."""
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -34,10 +34,9 @@ def rank_file() -> bytes:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, and the text that they decode to, as digests."""
-    ranks = rank_file()
-    ids = read(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", bpe.n_tokens(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    encoded = bpe.encode(read(spark, folder, "documents"), rank_file(), ["doc_id"])
+    return encoded.select("doc_id", bpe.n_tokens(F.col("token_ids")).alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
