@@ -172,7 +172,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"page_id": pd.array(page, "Int64"), "payload_bytes": size, "payload_digest": digest,
                                     "record_type": kind, "refers_to": pd.array(refers_to, "Int64")})
 
-    return packages.repartition("package").mapInPandas(
+    # One task per package; a partitioning by key would be merged into few tasks.
+    return packages.repartition(max(1, packages.count())).mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
