@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.llm import bpe, mixing, passages, quality, queries, simhash
-from tracelens.session import shared_folder, ship_package
+from tracelens.session import shared_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the current policy of quality rules keeps."""
+    queries.prepare(spark)
     return quality.ledger(docs).filter(~quality.fails(quality.POLICIES["v1"])).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
+    queries.prepare(spark)
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
     kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
@@ -33,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that earlier ones hold.  Untouched texts
     keep their white space; documents with no word left go."""
+    queries.prepare(spark)
     cut = passages.remove_repeated_passages(docs)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("n_chars"))}
@@ -46,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, as little-endian unsigned 32-bit integers."""
+    queries.prepare(spark)
     encoded = bpe.encode(docs, queries.rank_file(), ["doc_id", "source"])
     return encoded.select("doc_id", "source", bpe.n_tokens(F.col("token_ids")).alias("n_tokens"), "token_ids")
 
@@ -62,7 +66,6 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stages to ``documents``; each result is written to the shared
     folder, so a lost executor never costs more than the stage at work."""
-    ship_package(spark)
     target = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):

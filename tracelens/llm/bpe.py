@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int32(2**31 - 1)   # rank of a pair that no token spells
 LONG_PIECE = 1024            # symbols; longer pieces are merged on their own
 MATRIX_CELLS = 1 << 19       # bound on a padded matrix
-KNOWN_WORDS = 200_000        # bound on the words a worker remembers
+KNOWN_WORDS = 100_000        # bound on the words a worker remembers
 SLICE_BYTES = 1 << 21        # text encoded at once
 #: White space with the word behind it.  No match of the split pattern crosses
 #: the end of such a stretch, so equal stretches have equal tokens.
@@ -84,8 +84,8 @@ class BytePairCodec:
                  for token, rank in (line.split() for line in rank_file.splitlines() if line.strip())}
         self.pieces = regex.compile(pattern)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = np.array([(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
-                          if t[:i] in ranks and t[i:] in ranks], np.int32).reshape(-1, 3)
+        pairs = np.fromiter((n for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
+                             for n in (ranks[t[:i]], ranks[t[i:]], r)), np.int32).reshape(-1, 3)
         self.table = PairTable(*pairs.T)
         self.tokens = dict(zip(ranks.values(), ranks.keys()))
         self.known: dict[str, bytes] = {}

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Members in one share of a bucket.
 SHARE = 2048
+#: Rows that are compared at once, or one larger cell.
+FRAME_ROWS = 16384
 
 
 def with_company(members: DataFrame, bucket: list[str]) -> DataFrame:
@@ -48,16 +50,21 @@ def cell_frames(dealt: DataFrame, bucket: list[str],
     key = [*bucket, "low", "high"]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        rest, held = None, []
         for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            held.append(frame)
+            if sum(map(len, held)) < FRAME_ROWS:
+                continue
+            frame, held = pd.concat(held if rest is None else [rest, *held], ignore_index=True), []
             opens = _opens(frame, key)
             last = np.flatnonzero(opens)[-1]      # the last cell may go on in the next frame
             rest = frame.iloc[last:]
             if last:
                 yield compare(frame.iloc[:last], np.cumsum(opens[:last]))
-        if rest is not None:
-            yield compare(rest, np.ones(len(rest), np.int64))
+        if held or rest is not None:
+            frame = pd.concat(held if rest is None else [rest, *held], ignore_index=True)
+            if len(frame):
+                yield compare(frame, np.cumsum(_opens(frame, key)))
 
     return dealt.repartition(*key).sortWithinPartitions(*key).mapInPandas(run, schema)
 

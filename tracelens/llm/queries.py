@@ -23,8 +23,15 @@ def source_weight() -> Column:
     return F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("place") % 3 + 1).cast("int"))
 
 
-def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def prepare(spark: SparkSession) -> None:
+    """Let Python workers find the package, and give them fewer rows at once:
+    a document can be hundreds of kilobytes long."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
+
+
+def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
