@@ -239,6 +239,7 @@ def encode(docs: DataFrame, rank_file: bytes, keep: list[str], *, text_col: str
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())],
                     names=schema.names)
+        own.known.clear()   # the worker may do other work next
 
     return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, schema)
 

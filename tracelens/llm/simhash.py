@@ -71,7 +71,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     masks = [signed(m & ~(1 << bit)) for m in segments(max_bits) for bit in range(64) if m >> bit & 1]
     variants = F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks]))
-    members = prints.select("fp", "id", variants.alias("variant", "value"))
+    # Spread first: every row becomes 64, and few small partitions would hold them all.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    members = spread.select("fp", "id", variants.alias("variant", "value"))
 
     def compare(frame: pd.DataFrame, cell: np.ndarray) -> pd.DataFrame:
         fp, groups = frame["fp"].to_numpy().view(np.uint64), Groups(len(frame))
