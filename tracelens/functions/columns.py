@@ -12,6 +12,14 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def exact_mean(value: Column | str) -> Column:
+    """Mean of a double column, summed as decimals: it does not depend on the
+    order of the rows, so equal means are equal keys.  For values below 10**10
+    with up to 18 decimal places."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.avg(value.cast("decimal(28,18)")).cast("double")
+
+
 def ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double, null when ``den`` is 0 or null."""
     return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))

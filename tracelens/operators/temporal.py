@@ -227,7 +227,7 @@ def global_running_sum(df: DataFrame, *, order: str, values: list[str],
         F.coalesce(F.sum(f"_tot_{v}").over(prior), F.lit(0)).alias(f"_off_{v}") for v in values])
     inner = Window.partitionBy("_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    joined = with_b.join(F.broadcast(offsets), "_bucket")
+    joined = with_b.join(offsets, "_bucket")
     for v in values:
         joined = joined.withColumn(v + suffix, F.col(f"_off_{v}") + F.sum(v).over(inner))
     return joined.drop("_bucket", *[f"_off_{v}" for v in values])
@@ -246,6 +246,6 @@ def global_next(df: DataFrame, *, order: str, bucket_width: int, out: str | None
     later = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
     following = firsts.select("_bucket", F.min("_first").over(later).alias("_following"))
     inner = Window.partitionBy("_bucket").orderBy(order)
-    return (with_b.join(F.broadcast(following), "_bucket")
+    return (with_b.join(following, "_bucket")
             .withColumn(out, F.coalesce(F.lead(order).over(inner), F.col("_following")))
             .drop("_bucket", "_following"))

@@ -70,11 +70,23 @@ def store_parallel_lists(group_col: str, order_col: str, cols: list[str]) -> Sto
         per = (df.groupBy(group_col)
                .agg(F.sort_array(F.collect_list(F.struct(order_col, *cols))).alias("p"))
                .select(group_col, F.struct(*[F.col(f"p.{c}").alias(c) for c in [order_col, *cols]]).alias("v")))
-        record = per.agg(F.map_from_entries(F.collect_list(F.struct(group_col, "v"))).alias("by"))
+        record = per.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct(group_col, "v")))).alias("by"))
         store.put_record(key, record.select(F.col("by").alias("by_" + group_col)))
     return run
 
 
+def store_lists(group_col: str, order_by: list[str]) -> Storer:
+    """Record with one list of rows per value of ``group_col``, in ``order_by``
+    order.  For results whose size doesn't grow with the trace."""
+    def run(store: ResultStore, key: str, df: DataFrame) -> None:
+        rest = [c for c in df.columns if c != group_col and c not in order_by]
+        entries = F.sort_array(F.collect_list(F.struct(*order_by, *rest)))
+        lists = df.groupBy(group_col).agg(entries.alias("entries"))
+        store.put_record(key, lists.agg(F.map_from_entries(F.sort_array(F.collect_list(
+            F.struct(group_col, "entries")))).alias("by_" + group_col)))
+    return run
+
+
 def store_rows(order_by: list[str]) -> Storer:
     """Append every result row as a list entry, in ``order_by`` order."""
     def run(store: ResultStore, key: str, df: DataFrame) -> None:

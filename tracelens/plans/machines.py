@@ -137,7 +137,7 @@ def power_lost(machine_events: DataFrame, mode: str = INTENDED) -> DataFrame:
     share = F.col("cpus") * F.col("time_off").cast("double") / (
         F.col("time_on") + F.col("time_off")).cast("double")
     agg = segs.agg(F.sum("cpus").alias("total_cpu"), F.sum(share).alias("lost_cpu"))
-    return agg.select("total_cpu", "lost_cpu",
+    return agg.select("total_cpu", F.when(F.col("total_cpu") != 0, F.col("lost_cpu")).alias("lost_cpu"),
                       pct(F.col("lost_cpu"), F.col("total_cpu")).alias("power_lost_pct"))
 
 
@@ -289,10 +289,11 @@ def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
                .select("machine_id", "t", "on", "cap")
                .unionByName(opening))
     wm = Window.partitionBy("machine_id").orderBy("t")
-    c = F.col("on") * F.col("cap")
+    # Decimals add up exactly: capacity that comes and goes leaves no residue.
+    c = (F.col("on") * F.col("cap")).cast("decimal(28,18)")
     changes = settled.select(
         "t",
-        (c - F.coalesce(F.lag(c).over(wm), F.lit(0.0))).alias("dc"),
+        (c - F.coalesce(F.lag(c).over(wm), F.lit(0))).alias("dc"),
         (F.col("on") - F.coalesce(F.lag("on").over(wm), F.lit(0))).alias("dn"))
     deltas = (changes.filter(F.col("t") < h)
               .groupBy("t").agg(F.sum("dc").alias("dc"), F.sum("dn").alias("dn"))
@@ -301,7 +302,7 @@ def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
     nxt = global_next(run, order="t", bucket_width=US_PER_DAY)
     return nxt.select(F.col("t").alias("start_time"),
                       F.coalesce(F.col("next_t"), h).alias("end_time"),
-                      F.col("dc_cum").alias("online_cpus"),
+                      F.col("dc_cum").cast("double").alias("online_cpus"),
                       F.col("dn_cum").cast("long").alias("n_on"))
 
 

@@ -109,8 +109,7 @@ def machine_load_profiles(machine_events: DataFrame, task_usage: DataFrame, k: i
             .na.fill(0.0))
     feature_cols = [f"{h}_c" for h in hours] + [f"{h}_m" for h in hours]
     vec = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(wide)
-    n = vec.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     clustered = model.transform(vec).select("machine_id", "cluster")
     stats = hourly.groupBy("machine_id").agg(
         F.avg("cpu_load").alias("mean_cpu_load"), F.avg("mem_load").alias("mean_mem_load"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tracelens.plans import load, machines, recovery, resources, scheduling
 from tracelens.plans.jobs import (
-    store_histogram, store_pairs, store_parallel_lists, store_rows, store_scalar, stored,
+    store_histogram, store_pairs, store_parallel_lists, store_lists, store_scalar, stored,
 )
 from tracelens.sources.result_store import ResultStore
 from tracelens.sources.tables import Trace
@@ -26,7 +26,7 @@ def all_analyses_report(spark: SparkSession, trace_dir: str, store: ResultStore
         ("cpu_distribution", machines.cpu_distribution(me), store_histogram("cpus", "n_machines")),
         ("power_lost", machines.power_lost(me), store_scalar("power_lost_pct")),
         ("class_distribution", scheduling.class_distribution(je, te),
-         store_rows(["entity", "scheduling_class"])),
+         store_lists("entity", ["scheduling_class"])),
         ("eviction_probability", scheduling.eviction_probability(te),
          store_pairs("scheduling_class", "probability")),
         ("machines_per_job", scheduling.machines_per_job(te), store_histogram("n_machines", "n_jobs")),

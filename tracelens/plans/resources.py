@@ -8,10 +8,12 @@ shuffle, and the join itself is skew-free.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import ratio, round_half_even_exact, round_half_up, trace_hour
+from tracelens.functions import exact_mean, ratio, round_half_even_exact, round_half_up, trace_hour
 from tracelens.plans.jobs import store_parallel_lists, stored
 from tracelens.plans.machines import machine_platforms
 from tracelens.plans.scheduling import task_first_class
@@ -21,12 +23,12 @@ from tracelens.sources.tables import read_table
 RESOURCES = ("cpu", "mem", "disk")
 
 
-def task_requests(task_events: DataFrame) -> DataFrame:
+def task_requests(task_events: DataFrame, mean: Callable[[str], Column] = F.avg) -> DataFrame:
     """Per task: mean request of each resource over its event rows and its
     user (least non-null value)."""
     return task_events.groupBy(*TASK_KEY).agg(
         F.min("user").alias("user"),
-        *[F.avg(req).alias(f"{r}_request") for r, (req, _) in REQUEST_USAGE.items()])
+        *[mean(req).alias(f"{r}_request") for r, (req, _) in REQUEST_USAGE.items()])
 
 
 def task_usage_means(task_usage: DataFrame) -> DataFrame:
@@ -36,10 +38,11 @@ def task_usage_means(task_usage: DataFrame) -> DataFrame:
 
 
 def request_usage_pairs(task_events: DataFrame, task_usage: DataFrame,
-                        resources: tuple[str, ...] = RESOURCES) -> DataFrame:
+                        resources: tuple[str, ...] = RESOURCES,
+                        mean: Callable[[str], Column] = F.avg) -> DataFrame:
     """Long table ``(job_id, task_index, resource, request, used)`` over tasks
     present in both tables; either value may be null."""
-    joined = task_requests(task_events).join(task_usage_means(task_usage), list(TASK_KEY))
+    joined = task_requests(task_events, mean).join(task_usage_means(task_usage), list(TASK_KEY))
     entries = F.array(*[F.struct(F.lit(r).alias("resource"), F.col(f"{r}_request").alias("request"),
                                  F.col(f"{r}_used").alias("used")) for r in resources])
     return joined.select(*TASK_KEY, "user", F.inline(entries))
@@ -61,8 +64,11 @@ def usage_per_request(task_events: DataFrame, task_usage: DataFrame,
 
 def usage_per_request_exact(task_events: DataFrame, task_usage: DataFrame,
                             resources: tuple[str, ...] = RESOURCES) -> DataFrame:
-    """As :func:`usage_per_request`, grouping by the unrounded mean request."""
-    pairs = request_usage_pairs(task_events, task_usage, resources)
+    """As :func:`usage_per_request`, grouping by the unrounded mean request.
+
+    The mean is summed exactly: as a key it must not depend on row order.
+    """
+    pairs = request_usage_pairs(task_events, task_usage, resources, exact_mean)
     return _per_request(pairs, F.col("request"))
 
 
@@ -140,7 +146,7 @@ SELECT resource, printf('%.2f', request)::DOUBLE AS requested, avg(used) AS avg_
 FROM pairs WHERE request IS NOT NULL AND used IS NOT NULL GROUP BY 1, 2
 """
 USAGE_PER_REQUEST_EXACT_SQL = _PAIRS_SQL + """
-SELECT resource, request AS requested, avg(used) AS avg_used, stddev_pop(used) AS std_used
+SELECT resource, round(request, 15) AS requested, avg(used) AS avg_used, stddev_pop(used) AS std_used
 FROM pairs WHERE request IS NOT NULL AND used IS NOT NULL GROUP BY 1, 2
 """
 USAGE_PER_REQUEST_ROUNDED_SQL = _PAIRS_SQL + """

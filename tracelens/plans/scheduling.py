@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import ratio, round_half_even_exact
-from tracelens.plans.jobs import store_histogram, store_pairs, store_rows, stored
+from tracelens.plans.jobs import store_histogram, store_pairs, store_lists, stored
 from tracelens.schema import (
     AFTER_WINDOW, EVICT, FAIL, SCHEDULE, SUBMIT, TASK_KEY, WINDOW_START,
 )
@@ -443,7 +443,7 @@ def _te(spark: SparkSession, d: str) -> DataFrame:
 def class_distribution_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Job and task counts per scheduling class; both distributions stored as a list."""
     df = class_distribution(read_table(spark, trace_dir, "job_events"), _te(spark, trace_dir))
-    return stored(spark, "class_distribution", df, store_rows(["entity", "scheduling_class"]))
+    return stored(spark, "class_distribution", df, store_lists("entity", ["scheduling_class"]))
 
 
 def eviction_probability_job(spark: SparkSession, trace_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def bulk_ingest(spark: SparkSession, landing_root: str, output_root: str,
     return spark.createDataFrame(report, "table string, n_parts bigint, n_rows bigint")
 
 
+#: A part counts however old its file is; by default a stream skips files a
+#: week older than the newest.
+ANY_AGE = "36500d"
+
+
 def incremental_ingest(spark: SparkSession, landing_root: str, output_root: str,
                        checkpoint_root: str, schemas: dict[str, T.StructType],
                        max_parts_per_batch: int | None = None,
@@ -55,7 +60,7 @@ def incremental_ingest(spark: SparkSession, landing_root: str, output_root: str,
     for table, schema in schemas.items():
         reader = (spark.readStream.schema(schema)
                   .option("header", False).option("nullValue", "").option("emptyValue", "")
-                  .option("pathGlobFilter", "part-*-of-*.csv*"))
+                  .option("pathGlobFilter", "part-*-of-*.csv*").option("maxFileAge", ANY_AGE))
         if max_parts_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_parts_per_batch)
         stream = (reader.csv(f"{landing_root.rstrip('/')}/{table}")

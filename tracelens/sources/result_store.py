@@ -10,7 +10,7 @@ entries:
 
 Each store call writes its own new folder, ``<root>/<key>/<kind>/<stamp>``,
 so concurrent calls never overwrite each other and an interrupted call leaves
-no partial state visible to readers (Spark commits the folder atomically).
+no partial state visible to readers (they skip folders without ``_SUCCESS``).
 The shape of a key is fixed by the first call through an exclusive create of
 ``<root>/<key>/_shape``.  Reading resolves "latest record wins" and "lists in
 append order" with ordinary aggregations, so nothing is ever rewritten or
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 RECORD = "record"
 LIST = "list"
+KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _ROW_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -128,7 +129,7 @@ class ResultStore:
             values = self.spark.createDataFrame([(0, text)], "seq long, value_json string")
         else:
             values = record.select(F.lit(0).cast("long").alias("seq"),
-                                   F.to_json(sorted_struct(record)).alias("value_json"))
+                                   F.to_json(sorted_struct(record), KEEP_NULLS).alias("value_json"))
         return self._write(key, RECORD, values.coalesce(1))
 
     def append(self, key: str, entries: DataFrame, order_by: list[str] | None = None) -> str:
@@ -140,16 +141,17 @@ class ResultStore:
         with_seq = ordered.withColumn("__seq", F.monotonically_increasing_id())
         values = with_seq.select(
             F.col("__seq").cast("long").alias("seq"),
-            F.to_json(sorted_struct(entries)).alias("value_json"))
+            F.to_json(sorted_struct(entries), KEEP_NULLS).alias("value_json"))
         return self._write(key, LIST, values)
 
     # -- reads -------------------------------------------------------------
-    def read(self) -> DataFrame:
-        """All stored values as ``(key, position, value_json)`` rows."""
-        fs, p = self._fs_path(self.root)
-        if not fs.exists(p):
+    def read(self, key: str = "*") -> DataFrame:
+        """All stored values, or those of one key, as ``(key, position, value_json)`` rows."""
+        fs, p = self._fs_path(f"{self.root}/{key}/*/*/_SUCCESS")
+        complete = [status.getPath().getParent().toString() for status in fs.globStatus(p) or []]
+        if not complete:
             return self.spark.createDataFrame([], "key string, position bigint, value_json string")
-        rows = self.spark.read.schema(_ROW_SCHEMA).json(f"{self.root}/*/*/*")
+        rows = self.spark.read.schema(_ROW_SCHEMA).json(complete)
         records = (rows.filter(F.col("kind") == RECORD)
                    .groupBy("key")
                    .agg(F.max(F.struct("stamp", "value_json")).alias("w"))
@@ -172,7 +174,7 @@ class ResultStore:
         return records.unionByName(lists)
 
     def get(self, key: str) -> DataFrame:
-        return self.read().filter(F.col("key") == key)
+        return self.read(key)
 
 
 def default_store(spark: SparkSession) -> ResultStore:

@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tracelens.functions import pct, trace_bucket, trace_hour
 from tracelens.plans.machines import machine_state_columns
 from tracelens.session import ship_package
+from tracelens.sources.ingest import ANY_AGE
 from tracelens.schema import AFTER_WINDOW, EVICT, FAIL, SCHEDULE, TABLES, USAGE_STEP_US, WINDOW_START
 from tracelens.streaming.state import current_state, upsert_writer
 
@@ -31,7 +32,7 @@ from tracelens.streaming.state import current_state, upsert_writer
 def read_arriving(spark: SparkSession, landing: str, table: str,
                   max_files_per_batch: int | None = None) -> DataFrame:
     """A stream over Parquet files of ``table`` arriving in ``landing``."""
-    reader = spark.readStream.schema(TABLES[table])
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(landing)
@@ -167,10 +168,11 @@ def _recover(key, batches, state: GroupState):
     rows = rows.sort_values(["time", "event_type", "_m"], kind="mergesort").reset_index(drop=True)
     state.update((rows["time"].astype("int64").tolist(), rows["event_type"].astype("int64").tolist(),
                   rows["machine_id"].astype("int64").tolist()))
-    nxt = rows.shift(-1)
-    hit = (rows["event_type"] == FAIL) & (nxt["event_type"] == SCHEDULE)
-    delays = (nxt.loc[hit, "time"].astype("int64") - rows.loc[hit, "time"].astype("int64")).tolist()
-    changed = (rows.loc[hit, "machine_id"] != nxt.loc[hit, "machine_id"]).astype("int32").tolist()
+    # Whole 64-bit integers throughout: ids that differ by one stay apart.
+    time, kind, machine = (rows[c].to_numpy("int64") for c in ("time", "event_type", "machine_id"))
+    hit = (kind[:-1] == FAIL) & (kind[1:] == SCHEDULE)
+    delays = (time[1:] - time[:-1])[hit].tolist()
+    changed = (machine[1:] != machine[:-1])[hit].astype("int32").tolist()
     yield pd.DataFrame({"job_id": [key[0]], "task_index": [key[1]],
                         "delays": [delays], "changed": [changed]})
 
