@@ -25,8 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SECTION_WORDS = 1 << 16     # longer documents are looked at in overlapping sections
-SLICE_BYTES = 1 << 20       # text hashed at once
+SECTION_WORDS = 1 << 14     # longer documents are looked at in overlapping sections
+SLICE_BYTES = 1 << 18       # text hashed at once
+SETTLED_ROWS = 1 << 17      # suspected windows compared with each other before the shuffle
 BLOCK_BITS = 20             # cells in one block of the sketch, as a power of two
 ANCHOR_WORDS = 8
 
@@ -97,10 +98,10 @@ def _slice_windows(words: list[bytes], sections: list[tuple[int, int, int]], siz
     return number[section], first[section] + inside[at], lowest, key.view(np.int64), (check >> np.uint64(33)).astype(np.int32)
 
 
-def sketch_cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
+def sketch_cells(anchors: np.ndarray, bits: int) -> Iterator[np.ndarray]:
     """The cell of every anchor in each of the sketch's two rows."""
-    return [((anchors * np.uint64(factor)) >> np.uint64(64 - bits)).astype(np.int64)
-            for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+    for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
+        yield ((anchors * np.uint64(factor)) >> np.uint64(64 - bits)).view(np.int64)
 
 
 def _pack(cells: np.ndarray) -> bytes:
@@ -182,14 +183,20 @@ def repeated_windows(docs: DataFrame, size: int, bits: int) -> DataFrame:
 
     def suspects(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lines = np.frombuffer(shared.value, np.uint8).reshape(2, -1)
+        held: list[pd.DataFrame] = []
         for frame in frames:
             ids = frame["id"].to_numpy()
             for number, start, anchor, key, check in windows([t or b"" for t in frame["text"]], size):
                 seen = np.ones(len(anchor), bool)
                 for line, cells in zip(lines, sketch_cells(anchor, bits)):
                     seen &= (line[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
-                yield settle(pd.DataFrame({"key": key[seen], "check": check[seen],
-                                           "id": ids[number[seen]], "at": start[seen].astype(np.int32)}))
+                held.append(pd.DataFrame({"key": key[seen], "check": check[seen],
+                                          "id": ids[number[seen]], "at": start[seen].astype(np.int32)}))
+                if sum(map(len, held)) >= SETTLED_ROWS:
+                    yield settle(pd.concat(held, ignore_index=True))
+                    held = []
+        if held:
+            yield settle(pd.concat(held, ignore_index=True))
 
     found = (docs.filter("id IS NOT NULL").select("id", F.col("text").cast("binary").alias("text"))
              .mapInPandas(suspects, "key long, check int, id long, at int, lost boolean"))
@@ -198,10 +205,10 @@ def repeated_windows(docs: DataFrame, size: int, bits: int) -> DataFrame:
 
 
 def settle(rows: pd.DataFrame) -> pd.DataFrame:
-    """Mark as ``lost`` the windows that a smaller document of the slice holds.
+    """Mark as ``lost`` the windows that a smaller document of ``rows`` holds.
 
     They need no group any more and go by their document instead, so a very
-    common window sends one document per slice to its group.
+    common window sends one document per call to its group.
     """
     key, check, doc = (rows[c].to_numpy() for c in ("key", "check", "id"))
     order = np.lexsort((doc, check, key))
@@ -234,6 +241,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, *, id_col:
         return pd.DataFrame([_cut(t or b"", at, window_words) for t, at in zip(texts, starts)],
                             columns=["n_words", "n_removed", "removed", "kept_text"])
 
+    cut = cut.asNondeterministic()   # else a filter on its result runs it a second time
     added = ["n_words", "n_removed", "removed", "kept_text"]
     joined = docs.join(spots, F.col(id_col) == F.col("_id"), "left")
     return (joined.withColumn("_cut", cut(F.col(text_col).cast("binary"), F.col("_at")))
