@@ -122,3 +122,20 @@ def test_eviction_curve(spark, mode, want):
     curve = load.eviction_curve_from_intervals(load.interval_evictions(me, te, tu, mode, ("cpu",)))
     assert rows(curve, "utilization", "n_evictions", "cum_evictions") == want
     assert rows(load.eviction_curve_clipped(curve), "utilization") == [(u,) for u, _, _ in want]
+
+
+def test_eviction_cascades_split_after_a_longer_pause(spark):
+    times = [(1, 0, 100), (1, 1, 400), (2, 0, 400), (1, 0, 700), (1, 0, 700), (3, 0, 1001)]
+    te = frame(spark, "task_events", [
+        {"time": t * S, "job_id": j, "task_index": i, "machine_id": 7, "event_type": 2, "priority": 0}
+        for j, i, t in times])
+    got = rows(scheduling.eviction_cascades(te), "start_time", "end_time", "n_evictions", "n_tasks", "n_jobs")
+    assert got == [(100 * S, 700 * S, 4, 3, 2), (1001 * S, 1001 * S, 1, 1, 1)]
+
+
+def test_utilization_quantiles_weigh_by_time(spark):
+    me, _, tu = load_t5(spark)
+    got = rows(load.machine_utilization_quantiles(me, tu).filter("machine_id = 1"), "observed_us",
+               "p50_utilization", "p95_utilization")
+    # 0 for 10, 0.25 for 10, 0.5 for 20 and 1 for 10 of 50.
+    assert got == [(50, 0.5, 1.0)]

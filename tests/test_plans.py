@@ -35,3 +35,12 @@ def test_eviction_filter_and_projection_reach_the_scan(spark):
     text = plan_text(scheduling.evictions_per_machine(te))
     assert "EqualTo(event_type,2)" in text
     assert "ReadSchema: struct<time:bigint,job_id:bigint,task_index:bigint,machine_id:bigint,event_type:bigint>" in text
+
+
+def test_evictions_are_counted_in_the_sweep_of_usage(spark):
+    from tracelens.plans import load
+    text = plan_text(load.interval_evictions_job(spark, data_dir("sf0.001")))
+    tree = text[:text.index("(1) ")]
+    # Boundaries with evictions, their order per machine, and the capacities.
+    assert tree.count("Exchange") - tree.count("BroadcastExchange") <= 4
+    assert tree.count("Scan parquet") == 3

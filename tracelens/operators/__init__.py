@@ -1,11 +1,11 @@
 """Reusable relational operators built from DataFrame expressions."""
 
 from tracelens.operators.temporal import (
-    state_segments, sweep_timeline, count_points_in_intervals, with_next,
+    state_segments, sweep_timeline, with_next,
     global_running_sum, global_next, to_fixed_point, from_fixed_point,
 )
 
 __all__ = [
-    "state_segments", "sweep_timeline", "count_points_in_intervals", "with_next",
+    "state_segments", "sweep_timeline", "with_next",
     "global_running_sum", "global_next", "to_fixed_point", "from_fixed_point",
 ]

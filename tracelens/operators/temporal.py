@@ -107,7 +107,7 @@ def state_segments(events: DataFrame, *, key: str, time: str, kind: str,
 # ---------------------------------------------------------------------------
 
 def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
-                   value: str, out: str = "usage") -> DataFrame:
+                   value: str, out: str = "usage", points: DataFrame | None = None) -> DataFrame:
     """Flatten overlapping ``[start, end)`` intervals per key.
 
     Each row adds ``value`` over its interval.  For every key the distinct
@@ -117,6 +117,11 @@ def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
     distinct boundary, so a hot key costs its distinct boundaries, not its
     rows.  A row with ``end < start`` covers nothing.  Returns
     ``keys + [start, end, out]``.
+
+    ``points``, with the columns ``keys + ["t"]``, are counted by the same
+    pass: a point belongs to the interval with ``start <= t < end``.  Only keys
+    with a point are then returned, with ``n_points`` per interval (possibly 0)
+    and ``early``: whether a point precedes the key's first interval.
     """
     # A row whose end precedes its start covers nothing, but its times
     # still bound intervals.
@@ -125,70 +130,25 @@ def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
         F.struct(F.col(start).alias("t"), fp.alias("d")),
         F.struct(F.col(end).alias("t"), (-fp).alias("d")),
     )).alias("x")).select(*keys, "x.t", "x.d")
-    points = deltas.groupBy(*keys, "t").agg(F.sum("d").alias("d"))
     w = Window.partitionBy(*keys).orderBy("t")
-    running = F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (points.select(*keys, F.col("t").alias(start),
-                          F.lead("t").over(w).alias(end),
-                          from_fixed_point(running).alias(out))
-            .filter(F.col(end).isNotNull()))
-
-
-# ---------------------------------------------------------------------------
-# Points falling in disjoint intervals
-# ---------------------------------------------------------------------------
-
-def count_points_in_intervals(intervals: DataFrame, points: DataFrame, *,
-                              keys: list[str], start: str, end: str,
-                              point_time: str, point_weight: str,
-                              zero_if_early: bool = False) -> DataFrame:
-    """Count weighted points per interval, zero counts kept.
-
-    ``intervals`` are disjoint per key (``keys + [start, end, ...]``);
-    ``points`` are ``keys + [point_time, point_weight]``.  A point at ``t``
-    belongs to the interval with ``start <= t < end`` and is dropped if there
-    is none.  Instead of a range join, boundaries and points are merged in one
-    time-ordered pass per key: each point carries the last interval start and
-    end seen before it.  With ``zero_if_early`` every count of a key becomes 0
-    when its earliest point precedes its first interval.
-
-    Returns the interval rows with an added ``n_points`` column.
-    """
-    other = [c for c in intervals.columns if c not in (*keys, start, end)]
-    ivl = intervals.select(*keys, F.col(start).alias("_t"), F.lit(0).alias("_kind"),
-                           F.col(start).alias("_s"), F.col(end).alias("_e"),
-                           F.lit(None).cast("long").alias("_w"),
-                           *[F.col(c) for c in other])
-    pts = points.select(*keys, F.col(point_time).alias("_t"), F.lit(1).alias("_kind"),
-                        F.lit(None).cast("long").alias("_s"),
-                        F.lit(None).cast("long").alias("_e"),
-                        F.col(point_weight).cast("long").alias("_w"),
-                        *[F.lit(None).cast(intervals.schema[c].dataType).alias(c) for c in other])
-    merged = ivl.unionByName(pts)
-    w = Window.partitionBy(*keys).orderBy("_t", "_kind")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    tagged = (merged
-              .withColumn("_cs", F.last("_s", ignorenulls=True).over(upto))
-              .withColumn("_ce", F.last("_e", ignorenulls=True).over(upto)))
-    if zero_if_early:
-        tagged = tagged.withColumn(
-            "_early",
-            F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(whole)
-            < F.min(F.when(F.col("_kind") == 0, F.col("_t"))).over(whole))
-    else:
-        tagged = tagged.withColumn("_early", F.lit(False))
-    inside = (F.col("_kind") == 1) & (F.col("_t") < F.col("_ce"))
-    agg_other = [F.max(F.when(F.col("_kind") == 0, F.col(c))).alias(c) for c in other]
-    counted = (tagged.filter(F.col("_cs").isNotNull())
-               .groupBy(*keys, "_cs")
-               .agg(F.max(F.when(F.col("_kind") == 0, F.col("_e"))).alias(end),
-                    *agg_other,
-                    F.sum(F.when(inside, F.col("_w")).otherwise(F.lit(0))).alias("_n"),
-                    F.max("_early").alias("_early")))
-    return counted.select(
-        *keys, F.col("_cs").alias(start), end, *other,
-        F.when(F.col("_early"), F.lit(0)).otherwise(F.col("_n")).cast("long").alias("n_points"))
+    interval = [F.col("t").alias(start), F.lead("t").over(w).alias(end)]
+    if points is None:
+        bounds = deltas.groupBy(*keys, "t").agg(F.sum("d").alias("d"))
+        swept = bounds.select(*keys, *interval, from_fixed_point(F.sum("d").over(upto)).alias(out))
+        return swept.filter(F.col(end).isNotNull())
+    # A time without a delta holds points only and bounds no interval.
+    marks = (deltas.withColumn("n", F.lit(0).cast("long"))
+             .unionByName(points.select(*keys, "t", F.lit(None).cast("long").alias("d"), F.lit(1).cast("long").alias("n")))
+             .groupBy(*keys, "t").agg(F.sum("d").alias("d"), F.sum("n").alias("n")))
+    bounds = (marks.select(*keys, "t", "d", F.sum("d").over(upto).alias("value"),
+                           (F.sum("n").over(upto) - F.col("n")).alias("before"),
+                           F.sum("n").over(Window.partitionBy(*keys)).alias("all"))
+              .filter(F.col("d").isNotNull() & (F.col("all") > 0)))
+    swept = bounds.select(*keys, *interval, from_fixed_point(F.col("value")).alias(out),
+                          (F.lead("before").over(w) - F.col("before")).alias("n_points"),
+                          (F.first("before").over(upto) > 0).alias("early"))
+    return swept.filter(F.col(end).isNotNull())
 
 
 # ---------------------------------------------------------------------------

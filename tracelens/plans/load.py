@@ -3,18 +3,17 @@
 The usage timeline flattens overlapping task usage intervals into disjoint
 per-machine intervals with the summed usage (a sweep line over signed
 deltas, see :func:`tracelens.operators.sweep_timeline`).  Evictions are
-placed into those intervals by merging points and boundaries in one ordered
-pass per machine rather than by a range join, which would compare every
-eviction with every interval of its machine.
+counted by the same ordered pass per machine rather than by a range join,
+which would compare every eviction with every interval of its machine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import pct, ratio, round_half_even_exact
-from tracelens.operators import count_points_in_intervals, sweep_timeline
+from tracelens.operators import sweep_timeline
 from tracelens.plans.jobs import store_parallel_lists, stored
 from tracelens.schema import CAPACITY_USAGE, EVICT
 from tracelens.sources.tables import read_table
@@ -24,18 +23,20 @@ LITERAL = "literal"
 LOAD_RESOURCES = ("cpu", "mem")
 
 
-def usage_timeline(task_usage: DataFrame, resources: tuple[str, ...] = LOAD_RESOURCES) -> DataFrame:
+def usage_timeline(task_usage: DataFrame, resources: tuple[str, ...] = LOAD_RESOURCES,
+                   points: DataFrame | None = None) -> DataFrame:
     """Disjoint per-machine usage intervals, per resource.
 
     Rows with a null value for a resource are ignored for that resource.
-    Returns ``(resource, machine_id, start_time, end_time, usage)``.
+    Returns ``(resource, machine_id, start_time, end_time, usage)``; ``points``
+    are counted as in :func:`tracelens.operators.sweep_timeline`.
     """
     entries = F.array(*[F.struct(F.lit(r).alias("resource"), F.col(CAPACITY_USAGE[r][1]).alias("value"))
                         for r in resources])
     rows = (task_usage.select("machine_id", "start_time", "end_time", F.inline(entries))
             .filter(F.col("value").isNotNull()))
     return sweep_timeline(rows, keys=["resource", "machine_id"], start="start_time",
-                          end="end_time", value="value", out="usage")
+                          end="end_time", value="value", out="usage", points=points)
 
 
 def machine_capacity(machine_events: DataFrame, resources: tuple[str, ...] = LOAD_RESOURCES) -> DataFrame:
@@ -49,9 +50,9 @@ def machine_capacity(machine_events: DataFrame, resources: tuple[str, ...] = LOA
 
 
 def _loaded_intervals(machine_events: DataFrame, task_usage: DataFrame,
-                      resources: tuple[str, ...]) -> DataFrame:
+                      resources: tuple[str, ...], points: DataFrame | None = None) -> DataFrame:
     cap = machine_capacity(machine_events, resources)
-    return (usage_timeline(task_usage, resources)
+    return (usage_timeline(task_usage, resources, points)
             .join(cap, ["resource", "machine_id"])
             .withColumn("utilization", F.col("usage") / F.col("capacity")))
 
@@ -68,20 +69,12 @@ def interval_evictions(machine_events: DataFrame, task_events: DataFrame, task_u
     if mode not in (INTENDED, LITERAL):
         raise ValueError(f"unknown mode {mode!r}")
     evictions = (task_events.filter((F.col("event_type") == EVICT) & F.col("machine_id").isNotNull())
-                 .groupBy("machine_id", "time").agg(F.count("*").alias("n")))
-    evicted_machines = evictions.select("machine_id").distinct()
-    # Only machines with an eviction take part: drop the other machines'
-    # usage rows before the sweep rather than after it.
-    usage = task_usage.join(evicted_machines, "machine_id", "left_semi")
-    intervals = (_loaded_intervals(machine_events, usage, resources)
-                 .select("resource", "machine_id", "start_time", "end_time", "utilization"))
-    points = evictions.select("machine_id", "time", "n", F.explode(
-        F.array(*[F.lit(r) for r in resources])).alias("resource"))
-    counted = count_points_in_intervals(intervals, points, keys=["resource", "machine_id"],
-                                        start="start_time", end="end_time", point_time="time",
-                                        point_weight="n", zero_if_early=(mode == LITERAL))
-    return counted.select("resource", "machine_id", "start_time", "end_time", "utilization",
-                          F.col("n_points").alias("n_evictions"))
+                 .select(F.explode(F.array(*[F.lit(r) for r in resources])).alias("resource"),
+                         "machine_id", F.col("time").alias("t")))
+    counted = F.col("n_points") if mode == INTENDED else F.when(F.col("early"), 0).otherwise(F.col("n_points"))
+    return (_loaded_intervals(machine_events, task_usage, resources, evictions)
+            .select("resource", "machine_id", "start_time", "end_time", "utilization",
+                    counted.cast("long").alias("n_evictions")))
 
 
 def eviction_curve_from_intervals(intervals: DataFrame) -> DataFrame:
@@ -147,6 +140,27 @@ def overcommitted_time(machine_events: DataFrame, task_usage: DataFrame) -> Data
                       pct("over_us", "busy_us").alias("over_pct"))
 
 
+def machine_utilization_quantiles(machine_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """Time-weighted median and 95th percentile of each machine's utilisation.
+
+    A quantile is the smallest utilisation that the machine stays at or below
+    for that share of its observed time, idle gaps included.
+    """
+    levels = (_loaded_intervals(machine_events, task_usage, LOAD_RESOURCES)
+              .groupBy("resource", "machine_id", "utilization")
+              .agg(F.sum(F.col("end_time") - F.col("start_time")).alias("us")))
+    machine = Window.partitionBy("resource", "machine_id")
+    shares = levels.select("resource", "machine_id", "utilization", F.sum("us").over(machine).alias("total"),
+                           F.sum("us").over(machine.orderBy("utilization")).alias("upto"))
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("upto") >= percent * F.col("total"), F.col("utilization")))
+
+    return shares.groupBy("resource", "machine_id").agg(
+        F.max("total").alias("observed_us"), quantile(50).alias("p50_utilization"),
+        quantile(95).alias("p95_utilization"))
+
+
 _TIMELINE_SQL = """
 WITH vals AS (
   SELECT 'cpu' AS resource, machine_id, start_time, end_time, floor(cpu_rate * 1e12 + 0.5)::BIGINT AS v
@@ -219,6 +233,17 @@ SELECT resource, machine_id,
          / nullif(sum(CASE WHEN usage > 0 THEN end_time - start_time ELSE 0 END), 0) AS over_pct
 FROM loaded GROUP BY 1, 2"""
 
+MACHINE_UTILIZATION_QUANTILES_SQL = _TIMELINE_SQL + """
+, shares AS (
+  SELECT resource, machine_id, utilization,
+         sum(end_time - start_time) OVER (PARTITION BY resource, machine_id ORDER BY utilization) AS upto,
+         sum(end_time - start_time) OVER (PARTITION BY resource, machine_id) AS total
+  FROM loaded)
+SELECT resource, machine_id, max(total)::BIGINT AS observed_us,
+       min(utilization) FILTER (WHERE 100 * upto >= 50 * total) AS p50_utilization,
+       min(utilization) FILTER (WHERE 100 * upto >= 95 * total) AS p95_utilization
+FROM shares GROUP BY 1, 2"""
+
 
 def _three(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, d, "machine_events"), read_table(spark, d, "task_events"),
@@ -265,3 +290,8 @@ def machine_peak_utilization_job(spark: SparkSession, trace_dir: str) -> DataFra
 def overcommitted_time_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     return overcommitted_time(read_table(spark, trace_dir, "machine_events"),
                               read_table(spark, trace_dir, "task_usage"))
+
+
+def machine_utilization_quantiles_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return machine_utilization_quantiles(read_table(spark, trace_dir, "machine_events"),
+                                         read_table(spark, trace_dir, "task_usage"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracelens.functions import exact_mean, ratio, round_half_even_exact, round_half_up, trace_hour
 from tracelens.plans.jobs import store_parallel_lists, stored
 from tracelens.plans.machines import machine_platforms
-from tracelens.plans.scheduling import task_first_class
+from tracelens.plans.scheduling import first_class
 from tracelens.schema import REQUEST_USAGE, TASK_KEY, US_PER_SECOND
 from tracelens.sources.tables import read_table
 
@@ -101,10 +101,10 @@ def usage_quantiles_per_request(task_events: DataFrame, task_usage: DataFrame,
 
 def usage_per_request_by_class(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """CPU use against CPU request (rounded to 0.01) per scheduling class."""
-    req = task_events.groupBy(*TASK_KEY).agg(F.avg("cpu_request").alias("request"))
-    cls = task_first_class(task_events)
+    req = task_events.groupBy(*TASK_KEY).agg(F.avg("cpu_request").alias("request"),
+                                             first_class().alias("scheduling_class"))
     use = task_usage.groupBy(*TASK_KEY).agg(F.avg("cpu_rate").alias("used"))
-    joined = (req.join(cls, list(TASK_KEY)).join(use, list(TASK_KEY))
+    joined = (req.join(use, list(TASK_KEY))
               .filter(F.col("request").isNotNull() & F.col("used").isNotNull()))
     return (joined.groupBy("scheduling_class", round_half_even_exact(F.col("request"), 2).alias("requested"))
             .agg(F.count("*").alias("n_tasks"), F.avg("used").alias("avg_used"),
@@ -271,13 +271,17 @@ def job_usage_summary(task_usage: DataFrame) -> DataFrame:
 
 
 def cluster_usage_hourly(task_usage: DataFrame) -> DataFrame:
-    """Cluster CPU and memory consumed per trace hour (by start time)."""
-    return task_usage.groupBy(trace_hour("start_time").alias("hour")).agg(
-        _seconds("cpu_rate").alias("cpu_seconds"),
-        _seconds("canonical_memory_usage").alias("mem_seconds"),
-        F.count_distinct("job_id", "task_index").alias("n_tasks"),
-        F.count_distinct("machine_id").alias("n_machines"),
-        F.count("*").alias("n_rows"))
+    """Cluster CPU and memory consumed per trace hour (by start time).
+
+    Rows are summed per (hour, task, machine) before tasks and machines are
+    counted, so the distinct counts multiply those sums and not the rows.
+    """
+    per_tm = task_usage.groupBy(trace_hour("start_time").alias("hour"), *TASK_KEY, "machine_id").agg(
+        _seconds("cpu_rate").alias("_c"), _seconds("canonical_memory_usage").alias("_m"), F.count("*").alias("_n"))
+    return per_tm.groupBy("hour").agg(
+        F.sum("_c").alias("cpu_seconds"), F.sum("_m").alias("mem_seconds"),
+        F.count_distinct(*TASK_KEY).alias("n_tasks"), F.count_distinct("machine_id").alias("n_machines"),
+        F.sum("_n").alias("n_rows"))
 
 
 def cpi_by_platform(machine_events: DataFrame, task_usage: DataFrame) -> DataFrame:

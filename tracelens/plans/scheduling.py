@@ -10,13 +10,13 @@ before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import ratio, round_half_even_exact
 from tracelens.plans.jobs import store_histogram, store_pairs, store_lists, stored
 from tracelens.schema import (
-    AFTER_WINDOW, EVICT, FAIL, SCHEDULE, SUBMIT, TASK_KEY, WINDOW_START,
+    AFTER_WINDOW, EVICT, FAIL, SCHEDULE, SUBMIT, TASK_KEY, US_PER_SECOND, WINDOW_START,
 )
 from tracelens.sources.tables import read_table
 
@@ -388,17 +388,54 @@ SELECT rank, machine_id, n_evictions FROM (
   FROM e) WHERE rank <= 20
 """
 
+
+def eviction_cascades(task_events: DataFrame, gap: int = 300 * US_PER_SECOND) -> DataFrame:
+    """Evictions that follow each other closely on one machine, as episodes.
+
+    An eviction at most ``gap`` microseconds after the one before it belongs to
+    the same episode.  Episodes are found on a machine's distinct eviction
+    times, so a storm costs its times in one task, not its evictions.
+    """
+    evictions = _eviction_rows(task_events)
+    w = Window.partitionBy("machine_id").orderBy("time")
+    times = evictions.select("machine_id", "time").distinct().withColumn("_previous", F.lag("time").over(w))
+    opens = F.col("_previous").isNull() | (F.col("time") - F.col("_previous") > gap)
+    episodes = times.select("machine_id", "time", F.last(F.when(opens, F.col("time")), ignorenulls=True).over(w)
+                            .alias("start_time"))
+    per_task = evictions.join(episodes, ["machine_id", "time"]).groupBy("machine_id", "start_time", *TASK_KEY).agg(
+        F.count("*").alias("_n"), F.max("time").alias("_last"))
+    per_job = per_task.groupBy("machine_id", "start_time", "job_id").agg(
+        F.sum("_n").alias("_n"), F.count("*").alias("_tasks"), F.max("_last").alias("_last"))
+    return per_job.groupBy("machine_id", "start_time").agg(
+        F.max("_last").alias("end_time"), F.sum("_n").alias("n_evictions"), F.sum("_tasks").alias("n_tasks"),
+        F.count("*").alias("n_jobs"))
+
+
+EVICTION_CASCADES_SQL = """
+WITH e AS (SELECT DISTINCT machine_id, job_id, task_index, time FROM task_events
+           WHERE event_type = 2 AND machine_id IS NOT NULL),
+o AS (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY machine_id ORDER BY time) <= 300000000
+                THEN 0 ELSE 1 END AS opens FROM e),
+g AS (SELECT *, sum(opens) OVER (PARTITION BY machine_id ORDER BY time) AS episode FROM o)
+SELECT machine_id, min(time) AS start_time, max(time) AS end_time, count(*)::BIGINT AS n_evictions,
+       count(DISTINCT (job_id, task_index))::BIGINT AS n_tasks, count(DISTINCT job_id)::BIGINT AS n_jobs
+FROM g GROUP BY machine_id, episode
+"""
+
 # ---------------------------------------------------------------------------
 # Placement constraints per class
 # ---------------------------------------------------------------------------
 
 
+def first_class() -> Column:
+    """Aggregate: class of the earliest row that has one, by (time, event_type)."""
+    return F.min(F.when(F.col("scheduling_class").isNotNull(),
+                        F.struct("time", "event_type", "scheduling_class"))).getField("scheduling_class")
+
+
 def task_first_class(task_events: DataFrame) -> DataFrame:
     """Per task: class of its earliest row with a class, by (time, event_type)."""
-    first = F.min(F.when(F.col("scheduling_class").isNotNull(),
-                         F.struct("time", "event_type", "scheduling_class")))
-    return (task_events.groupBy(*TASK_KEY).agg(first.alias("f"))
-            .select(*TASK_KEY, F.col("f.scheduling_class").alias("scheduling_class")))
+    return task_events.groupBy(*TASK_KEY).agg(first_class().alias("scheduling_class"))
 
 
 def constrained_task_share(task_events: DataFrame, task_constraints: DataFrame) -> DataFrame:
@@ -514,3 +551,7 @@ def constrained_task_share_job(spark: SparkSession, trace_dir: str) -> DataFrame
     return constrained_task_share(_te(spark, trace_dir), read_table(spark, trace_dir, "task_constraints"))
 
 
+
+
+def eviction_cascades_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return eviction_cascades(_te(spark, trace_dir))
