@@ -1,7 +1,6 @@
-"""All eight core analyses over one read of the trace.
+"""All eight core analyses in one call.
 
-The six tables are read once, projected to the columns the analyses use,
-and shared by every analysis; each analysis is materialised once into the
+Each analysis scans only the columns it uses, is materialised once into the
 shared folder and stored under its own result key.
 """
 
