@@ -165,6 +165,34 @@ def test_licences(documents):
     assert [found[len(ODD) + i] for i in range(len(given))] == list(given.values())
 
 
+@pytest.mark.parametrize("text, want", [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("It is not licensed under the MIT License.", []),
+    ("under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n"
+     " * version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("Released under the GNU AGPL v3.", ["AGPL-3.0-only"]), ("Released under the GPL.\n2 more", ["GPL"]),
+    ("subject to the terms of the Mozilla Public\n# License, v. 2.0. If", ["MPL-2.0"]),
+    ("made available under the terms of the Eclipse Public License v2.0 which", ["EPL-2.0"]),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["Apache-2.0", "MIT"]), ("# License\n\nCC0 1.0\n", ["CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ('1. Definitions.\n\n"License" shall mean the terms and conditions for use, reproduction,\nand distribution as defined by '
+     "Sections 1 through 9 of this document.", ["Apache-2.0"]),
+    # The notice at the end of the licence text is a template.
+    ("The GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.\n\nunder the terms of the GNU "
+     "General Public License, either version 3 of the License, or any later version.\nuse the GNU Lesser General\n"
+     "Public License instead of this License.", ["GPL-3.0-only"])])
+def test_common_notices_and_texts(text, want):
+    assert licences.licences(text)[0] == want
+
+
+@pytest.mark.parametrize("holder", ["name of the University", "name of Some Firm Inc.", "names of the authors"])
+def test_bsd_names_any_holder(holder):
+    text = " ".join(licences.SENTENCES[s] + "." for s in ("bsd-grant", "bsd-source", "bsd-binary"))
+    text += (f" 3. Neither the {holder} nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission.")
+    assert licences.licences(text)[0] == ["BSD-3-Clause"]
+
+
 def test_language_learns_and_reads_whole_texts(documents):
     rng = random.Random(7)
     styles = {"aa": "abcdef", "bb": "defghi", "cc": "ghijka"}

@@ -1,9 +1,10 @@
-"""Recognition of licences by their sentences.
+"""Recognition of licences by their wording.
 
-Texts are cut into sentences and normalised; every sentence that belongs to a
-known licence text or notice is mapped to an identifier.  Licence rules are
-ordered sequences of identifiers, matched against the identifiers of a text.
-Unknown sentences in between, such as names or addresses, don't matter.
+Texts are reduced to words, with marks where lines and sentences end, and
+searched for the known sentences of licence texts and for notices that name a
+licence, such as "released under the MIT License".  Both may run over the ends
+of lines and start anywhere.  Licence rules are ordered sequences of found
+sentences; unknown ones in between, such as names or addresses, don't matter.
 """
 
 from __future__ import annotations
@@ -15,93 +16,202 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier and wording of the known licence sentences.
+#: Identifier and wording of the known sentences, or of the part of them that
+#: doesn't vary; ``<...>`` stands for up to 40 words, such as the holder's name.
 SENTENCES = {
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and '
-                 'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-                 'without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell '
-                 'copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the '
-                 'following conditions:',
-    "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial "
-                     "portions of the Software.",
-    "mit-warranty": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
-                    'LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.',
-    "mit-notice": "Released under the MIT License.",
-    "mit-notice-licensed": "Licensed under the MIT License.",
+                 'associated documentation files (the "Software"), to deal in the Software without restriction',
+    "mit-condition": "shall be included in all copies or substantial portions of the Software.",
+    "mit-warranty": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED',
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                  "that the following conditions are met:",
-    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
-                  "following disclaimer.",
-    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
-                  "the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                 "promote products derived from this software without specific prior written permission.",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following",
+    "bsd-names": "Neither the <names> may be used to endorse or promote products derived from this software without "
+                 "specific prior written permission.",
+    "bsd-author": "may not be used to endorse or promote products derived from this software without specific prior "
+                  "written permission.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-                     'compliance with the License.',
-    "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "gpl-grant-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                   "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                   "or (at your option) any later version.",
-    "gpl-grant-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                   "General Public License as published by the Free Software Foundation; either version 2 of the License, "
-                   "or (at your option) any later version.",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
-                    "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    "gpl-notice-3": "This work is licensed under the GNU General Public License, version 3.",
-    "cc-by-notice": "Licensed under CC BY 4.0.",
-    "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
-    "reserved": "All rights reserved.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  'hereby granted. THE SOFTWARE IS PROVIDED "AS IS"',
+    "apache-text": '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by '
+                   "Sections 1 through 9 of this document.",
+    "mpl-1.1-text": '"Covered Code" means the Original Code or Modifications or the combination of the Original Code and '
+                    "Modifications",
+    "mpl-2-text": '"Covered Software" means Source Code Form to which the initial Contributor has attached the notice in '
+                  "Exhibit A",
+    "epl-1-text": "Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE "
+                  "PUBLIC LICENSE",
+    "epl-2-text": "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE "
+                  "PUBLIC LICENSE",
+    "cc0-text": 'the person associating CC0 with a Work (the "Affirmer")',
+    "cc0-waiver": "To the extent possible under law, <holder> has waived all copyright and related or neighboring rights to",
+    "unlicense-text": "This is free and unencumbered software released into the public domain.",
+    "zlib-text": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                 "and to alter it and redistribute it freely",
+    "boost-text": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                  "software and accompanying documentation covered by this license",
+}
+#: First and last sentence of licence texts that hold a notice for others to
+#: use.  What lies between them, that notice included, states nothing more.
+TEXTS = {
+    "gpl-1-text": ("By contrast, our General Public License is intended to guarantee your freedom to share and change",
+                   "That's all there is to it!"),
+    "gpl-2-text": ("By contrast, the GNU General Public License is intended to guarantee your freedom to share and change",
+                   "General Public License instead of this License."),
+    "gpl-3-text": ("The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+                   "General Public License instead of this License."),
+    "agpl-3-text": ("The GNU Affero General Public License is a free, copyleft license for software and other kinds of works",
+                    "For more information on this, and how to apply and follow the GNU AGPL"),
+    "lgpl-2-text": ("This license, the Library General Public License, applies to some specially designated",
+                    "That's all there is to it!"),
+    "lgpl-2.1-text": ("This license, the Lesser General Public License, applies to some specially designated",
+                      "That's all there is to it!"),
+    "lgpl-3-text": ("This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3",
+                    "permanent authorization for you to choose that version for the Library."),
 }
 #: Licence, and the sentences that state it, in their order.  Of rules that
 #: begin at the same sentence the longest holds.
 RULES = [
     ("MIT", ["mit-grant", "mit-condition", "mit-warranty"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-notice-licensed"]),
+    ("MIT-0", ["mit-grant", "mit-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    *[("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", names]) for names in ("bsd-names", "bsd-author")],
+    *[("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", names]) for names in ("bsd-names", "bsd-author")],
     ("ISC", ["isc-grant"]),
-    ("Apache-2.0", ["apache-header"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0-or-later", ["gpl-grant-3", "gpl-warranty"]),
-    ("GPL-2.0-or-later", ["gpl-grant-2", "gpl-warranty"]),
-    ("GPL-3.0-only", ["gpl-notice-3"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
+    ("ISC", ["isc-grant-and"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Apache-2.0", ["apache-text"]),
+    ("GPL-1.0-only", ["gpl-1-text"]),
+    ("GPL-2.0-only", ["gpl-2-text"]),
+    ("GPL-3.0-only", ["gpl-3-text"]),
+    ("AGPL-3.0-only", ["agpl-3-text"]),
+    ("LGPL-2.0-only", ["lgpl-2-text"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-text"]),
+    ("LGPL-3.0-only", ["lgpl-3-text"]),
+    ("MPL-1.1", ["mpl-1.1-text"]),
+    ("MPL-2.0", ["mpl-2-text"]),
+    ("EPL-1.0", ["epl-1-text"]),
+    ("EPL-2.0", ["epl-2-text"]),
+    ("CC0-1.0", ["cc0-text"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("Unlicense", ["unlicense-text"]),
+    ("Zlib", ["zlib-text"]),
+    ("BSL-1.0", ["boost-text"]),
     ("all-rights-reserved", ["reserved"]),
 ]
-#: Ends of sentences: a stop before white space, a colon before a line break, an empty line.
-END = re.compile(r"(?<=[.!?])\s+|(?<=:)[ \t]*\r?\n|\n[ \t]*\r?\n")
-OTHER = re.compile(r"[^a-z0-9\0]+")
-
-
-def normalised(text: str) -> list[str]:
-    """Sentences in lower case, reduced to words of letters and digits."""
-    return [s.strip() for s in OTHER.sub(" ", END.sub("\0", text).lower()).split("\0")]
-
+CC = "(?:cc|creative commons) (?:by|attribution)"
+NC, SA, ND = "(?: nc| non(?: )?commercial)", "(?: sa| share(?: )?alike)", "(?: nd| no(?: )?deriv(?:ative)?s?(?: works)?)"
+#: Licences that notices name with a version, and how they write the name.
+VERSIONED = {
+    "LGPL": "(?:gnu )?(?:lesser|library) (?:general public license|gpl)|(?:gnu )?lgpl",
+    "AGPL": "(?:gnu )?affero (?:general public license|gpl)|(?:gnu )?agpl",
+    "GPL": "(?:gnu )?general public license|(?:gnu )?gpl",
+    "Apache": "apache(?: software)?", "MPL": "mozilla public license|mpl", "EPL": "eclipse public license|epl",
+    "CC-BY-NC-SA": CC + NC + SA, "CC-BY-NC-ND": CC + NC + ND, "CC-BY-NC": CC + NC, "CC-BY-SA": CC + SA, "CC-BY-ND": CC + ND, "CC-BY": CC,
+}
+#: The same for licences whose name says all.
+NAMED = {
+    "CC0-1.0": "(?:creative commons )?(?:cc0|zero)", "MIT-0": "mit 0|mit no attribution", "MIT": "mit|expat",
+    "0BSD": "0bsd|(?:bsd )?zero clause(?: bsd)?",
+    "BSD-2-Clause": "bsd 2 clause|(?:2|two) clause bsd|simplified bsd|freebsd",
+    "BSD-3-Clause": "bsd 3 clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd",
+    "BSD-4-Clause": "bsd 4 clause|(?:4|four) clause bsd|original bsd", "BSD": "bsd(?! style)",
+    "ISC": "isc", "Unlicense": "unlicense", "Zlib": "zlib", "BSL-1.0": "boost software|bsl 1 0",
+}
 
-KNOWN = {normalised(wording)[0]: name for name, wording in SENTENCES.items()}
+#: Ends of sentences: a stop before white space, a line without words.
+END = re.compile(r"(?<=[.!?])\s+|\n[^\w\n]*(?=\n)")
+OTHER = re.compile(r"[^a-z0-9+\n\0]+")
+
+
+def normalised(text: str) -> str:
+    """Words of letters and digits in lower case, separated by a space, a line
+    break, or a zero where a sentence ends; line breaks enclose the whole."""
+    words = OTHER.sub(" ", END.sub("\0", text.lower().replace("licence", "license")))
+    for mark in "\n\0":
+        words = words.replace(" " + mark, mark).replace(mark + " ", mark)
+    return f"\n{words.strip(' ')}\n"
+
+
+def pattern(words: str) -> str:
+    """A regular expression whose spaces fit whatever separates words."""
+    return words.replace(" ", r"[\x20\n\0]+")
+
+
+def wording(sentence: str) -> str:
+    parts = [re.escape(OTHER.sub(" ", part.lower()).strip()).replace(r"\ ", " ") for part in re.split("<.*?>", sentence)]
+    return pattern(r" (?:[^\x20\n\0]+ ){1,40}?".join(parts)) + r"(?![a-z0-9])"
+
+
+# A number without "version" before it must stand on the line of the name.
+NUMBER = r"(\d)(?:\x20(\d)(?![a-z0-9]))?(?![0-9])"
+VERSION = (r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
+           rf"(?:(?:(?: )?(?:version|v)(?: )?|\x20?){NUMBER})")
+LATER = (r"(?: of the license)?(?: as published by the free software foundation)?"
+         r"(?:\+| or(?: at your option)?(?: any)? (?:later|newer|higher))")
+NAME = pattern(rf"(?:version {NUMBER} of the )?(?:" + "|".join(f"({p})" for p in [*NAMED.values(), *VERSIONED.values()])
+               + rf")(?=v?\d|[^a-z0-9])(?:{VERSION})?({LATER})?")
+NAMES = re.compile(NAME)
+ANY_NAME = re.sub(r"(?<!\\)\((?!\?)", "(?:", NAME)
+LISTED = re.compile(pattern(rf"{ANY_NAME}(?:(?: license)?(?: and| or)+(?: the)? {ANY_NAME})*"))
+#: What leads to the names in a notice.
+LEADS = [f"{verb}(?: to you)? under" for verb in ("licensed", "released", "distributed", "available", "published", "provided",
+                                                  "covered", "offered", "shared", "licenses this file")]
+LEADS += ["is under", "subject to", "under the terms(?: and conditions)? of", "bound by the terms and conditions of",
+          "spdx license identifier"]
+LEAD_END = "(?: the terms(?: and conditions)? of)?(?: either)?(?: the| an?| this)? "
+NEGATED = ("not", "never", "no longer")
+# Every pattern begins with a letter or mark of its own, and its group is empty
+# and comes last: so the search can pass over most places at once.
+KNOWN = ([(name, wording(s)) for name, s in sorted(SENTENCES.items(), key=lambda item: -len(item[1]))]
+         + [(name, wording(first) + "(?:" + "|".join(rf"(?s:.){{0,60000}}?{wording(end)}" for end in (last, "END OF TERMS AND CONDITIONS")) + ")?")
+            for name, (first, last) in TEXTS.items()]
+         + [("reserved", mark + pattern("all rights reserved") + r"(?=[\n\0])") for mark in (r"\n", r"\0")]
+         + [("notice", pattern(lead + LEAD_END)) for lead in LEADS]
+         # A line or heading that only says which licence holds.
+         + [("label", mark + "(?=license)") for mark in (r"\n", r"\0")])
+SEARCH = re.compile("|".join(f"{p}()" for _, p in KNOWN))
+LABEL = re.compile(pattern("license ") + LISTED.pattern + pattern("(?: license)?") + r"(?=[\n\0])")
+
+
+def named(notice: str) -> Iterator[str]:
+    """The licences that a notice names.  One of several versions, named without any, is given without."""
+    for found in NAMES.finditer(notice + "\n"):
+        before, names, after = found.groups()[:2], found.groups()[2:-3], found.groups()[-3:]
+        licence = [*NAMED, *VERSIONED][next(i for i, name in enumerate(names) if name)]
+        major, minor = before if before[0] else after[:2]
+        if licence in VERSIONED and major:
+            licence += f"-{major}.{minor or 0}"
+            if "GPL" in licence:
+                licence += "-or-later" if after[2] else "-only"
+        yield licence
 
 
 def licences(text: str) -> tuple[list[str], list[str]]:
-    """Licences in code-point order, and the identifiers of the known sentences in text order.
-
-    Sentences may run over line breaks, and lines may end without a stop, so
-    the text is read both ways; the reading that knows more sentences counts.
-    """
-    readings = [text, text.replace("\n", "\n\n")] if "\n" in text else [text]
-    names = max(([KNOWN[s] for s in normalised(reading) if s in KNOWN] for reading in readings), key=len)
-    found, at = set(), 0
+    """Licences in code-point order, and in text order the identifiers of the
+    known sentences and, for notices, ``notice`` and the licence."""
+    names, words = [], normalised(text)
+    for found in SEARCH.finditer(words):
+        name, start = KNOWN[found.lastindex - 1][0], found.start()
+        if start and words[start].isalnum() and words[start - 1].isalnum():
+            continue
+        if name not in ("notice", "label"):
+            names.append(name)
+        elif (listed := (LABEL if name == "label" else LISTED).match(words, found.end())) and not words.endswith(
+                NEGATED, max(0, start - 12), max(0, start - 1)):
+            names += [f"notice {licence}" for licence in named(listed[0])]
+    stated, at = {name.removeprefix("notice ") for name in names if name.startswith("notice ")}, 0
     while at < len(names):
         fitting = [(len(rule), licence) for licence, rule in RULES if names[at:at + len(rule)] == rule]
         size, licence = max(fitting, default=(1, None))
-        found |= {licence} - {None}
+        stated |= {licence} - {None}
         at += size
-    return sorted(found), names
+    return sorted(stated), names
 
 
 def recognise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
