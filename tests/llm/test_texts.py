@@ -193,6 +193,11 @@ def test_bsd_names_any_holder(holder):
     assert licences.licences(text)[0] == ["BSD-3-Clause"]
 
 
+def test_licences_in_wrapped_and_unwrapped_lines():
+    wrapped = "\n".join(licences.SENTENCES[s].replace(" of ", "\nof ") for s in ("mit-grant", "mit-condition", "mit-warranty"))
+    assert licences.licences(wrapped + ".\n\nThe pictures\nLicensed under CC BY 4.0.")[0] == ["CC-BY-4.0", "MIT"]
+
+
 def test_language_learns_and_reads_whole_texts(documents):
     rng = random.Random(7)
     styles = {"aa": "abcdef", "bb": "defghi", "cc": "ghijka"}
