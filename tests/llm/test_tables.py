@@ -44,6 +44,17 @@ def test_distrust_flows_against_links(spark):
     assert rows["ring.com"].distrust == pytest.approx(0.15 * 0.85**2, abs=1e-4)
 
 
+def test_linked_hosts_without_pages_are_seeds(spark):
+    pages = [("http://farm.com/", links("http://spam.net/")), ("http://fan.com/", links("http://x.org/fr/")),
+             ("http://x.org/", links("http://friend.com/")), ("http://friend.com/", ""),
+             # A link to a page that no rule fits doesn't clear a host.
+             ("http://bad.com/de/", ""), ("http://near.com/", links("http://bad.com/"))]
+    table = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages)], "page_id long, url string, html string")
+    rows = {r.host: r for r in url_filter.judge_pages(table, RULES).collect()}
+    assert {h for h, r in rows.items() if r.verdict == "block"} == {"farm.com", "bad.com", "near.com"}
+    assert rows["friend.com"].trust > 0
+
+
 def test_archives_round_trip(spark):
     long = "<p>\u00e9</p>" * 40
     pages = [(5, "http://a/ b\u00e9\n", long), (3, None, long), (9, "u", long), (4, "u", None), (6, "u", ""), (7, "u", "short"),

@@ -42,13 +42,22 @@ def ruling(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fitting)
 
 
-def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """``(src, dst, n)``: links between different hosts, with their number of
-    pages.  ``pages`` has the page's own host as ``host``."""
+def host_links(pages: DataFrame, rules: list[Rule], html_col: str = "html") -> DataFrame:
+    """``(src, dst, n, verdicts)``: links between different hosts, with their
+    number of pages and what the rules say of their targets (empty where none
+    fits).  ``pages`` has the page's own host as ``host``."""
     target = F.explode(F.array_distinct(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1))))
     linked = pages.filter("host != ''").select(F.col("host").alias("src"), target.alias("url"))
-    return (linked.withColumn("dst", url_parts(F.concat(F.lit("x:"), F.regexp_replace("url", "^[^/]*", "")))[0])
-            .filter("dst != '' AND src != dst").groupBy("src", "dst").agg(F.count("*").alias("n")))
+    host, path = url_parts(F.concat(F.lit("x:"), F.regexp_replace("url", "^[^/]*", "")))
+    return (linked.select("src", host.alias("dst"), path.alias("path")).filter("dst != '' AND src != dst")
+            .withColumn("verdict", F.coalesce(ruling(F.col("dst"), F.col("path"), rules)["verdict"], F.lit("")))
+            .groupBy("src", "dst").agg(F.count("*").alias("n"), F.collect_set("verdict").alias("verdicts")))
+
+
+def seeded(verdicts: Column) -> Column:
+    """What starts at a host whose pages have these verdicts, or null."""
+    return (F.when(verdicts == F.array(F.lit("block")), "distrust")
+            .when(F.array_contains(verdicts, "allow") & ~F.array_contains(verdicts, "block"), "trust"))
 
 
 def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -78,7 +87,8 @@ def judge_pages(pages: DataFrame, rules: list[Rule], *, threshold: float = 1.0,
     blocked if its distrust exceeds ``threshold`` times its trust, else
     allowed; so a host that no link connects to a seed is allowed.  Distrust
     starts at hosts whose every page the rules block, trust at hosts with a
-    page that they allow and none that they block.  Null urls and html
+    page that they allow and none that they block.  Where the rows leave that
+    open, as for a host without any, pages that other hosts link to count too.  Null urls and html
     have an empty host and no links.  Repeated rows give repeated results.
     """
     shared_folder(pages.sparkSession)
@@ -86,13 +96,14 @@ def judge_pages(pages: DataFrame, rules: list[Rule], *, threshold: float = 1.0,
     parsed = pages.select(F.col(id_col), host.alias("host"), path.alias("path"), F.col(html_col).alias("html"))
     parsed = parsed.withColumn("ruling", ruling(F.col("host"), F.col("path"), rules))
     judged = parsed.drop("html").checkpoint()
-    verdicts = F.collect_set(F.coalesce("ruling.verdict", F.lit("")))   # three values at most
-    ruled = (judged.filter("host != ''").groupBy("host").agg(verdicts.alias("verdicts"))
-             .select(F.when(F.col("verdicts") == F.array(F.lit("block")), "distrust")
-                     .when(F.array_contains("verdicts", "allow") & ~F.array_contains("verdicts", "block"), "trust").alias("way"),
-                     "host").filter("way IS NOT NULL"))
+    links = host_links(parsed, rules).checkpoint()
+    own = (judged.filter("host != ''").select("host", F.coalesce("ruling.verdict", F.lit("")).alias("own"), F.lit(None).cast("string").alias("linked")))
+    linked = links.select(F.col("dst").alias("host"), F.lit(None).cast("string").alias("own"), F.explode("verdicts").alias("linked"))
+    # Sets of three values at most.
+    ruled = (own.unionByName(linked).groupBy("host").agg(F.collect_set("own").alias("own"), F.collect_set("linked").alias("linked"))
+             .select(F.coalesce(seeded(F.col("own")), seeded(F.array_union("own", "linked"))).alias("way"), "host")
+             .filter("way IS NOT NULL"))
     seeds = ruled.join(ruled.groupBy("way").agg(F.count("*").alias("n")), "way").select("way", "host", (1 / F.col("n")).alias("score"))
-    links = host_links(parsed).checkpoint()
     ways = (links.select(F.lit("trust").alias("way"), "src", "dst", "n")
             .unionByName(links.select(F.lit("distrust").alias("way"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n")))
     scores = (propagate(ways, seeds).groupBy("host")
