@@ -55,6 +55,13 @@ def test_linked_hosts_without_pages_are_seeds(spark):
     assert rows["friend.com"].trust > 0
 
 
+def test_distrust_reaches_as_far_from_many_seeds(spark):
+    pages = [(f"http://s{i}.net/", "") for i in range(3000)]
+    pages += [("http://h0.com/", links("http://s0.net/"))] + [(f"http://h{i}.com/", links(f"http://h{i - 1}.com/")) for i in range(1, 5)]
+    table = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages)], "page_id long, url string, html string")
+    assert url_filter.judge_pages(table, RULES).filter("verdict = 'allow'").count() == 0
+
+
 def test_archives_round_trip(spark):
     long = "<p>\u00e9</p>" * 40
     pages = [(5, "http://a/ b\u00e9\n", long), (3, None, long), (9, "u", long), (4, "u", None), (6, "u", ""), (7, "u", "short"),

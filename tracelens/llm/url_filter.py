@@ -63,18 +63,20 @@ def seeded(verdicts: Column) -> Column:
 def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``(way, host, score)``: personalised PageRank, for each ``way``, over its
     ``links`` (``way``, ``src``, ``dst``, ``n``) from its ``seeds`` (``way``,
-    ``host``, ``score`` summing to one).  Rounds go on until the total change
-    is at most ``tolerance``; it shrinks by ``damping`` or more each round."""
+    ``host``, ``score`` summing to one).  Rounds go on until none reaches
+    a new host or raises the score of any by more than ``tolerance`` of it, so
+    neither the number of seeds nor their distance matters."""
     out = links.groupBy("way", "src").agg(F.sum("n").alias("total"))
     shares = links.join(out, ["way", "src"]).select("way", "src", "dst", (F.col("n") / F.col("total")).alias("part")).checkpoint()
     start = seeds.select("way", "host", ((1 - damping) * F.col("score")).alias("score")).checkpoint()
-    ranks, change = start, float("inf")
-    while change > tolerance:
+    ranks, moving = start, True
+    while moving:
         flow = (ranks.withColumnRenamed("host", "src").join(shares, ["way", "src"])
                 .select("way", F.col("dst").alias("host"), (damping * F.col("score") * F.col("part")).alias("score")))
         after = flow.unionByName(start).groupBy("way", "host").agg(F.sum("score").alias("score")).checkpoint()
-        change = (after.unionByName(ranks.withColumn("score", -F.col("score")))
-                  .groupBy("way", "host").agg(F.abs(F.sum("score")).alias("moved")).agg(F.sum("moved")).first()[0] or 0)
+        moving = not (after.unionByName(ranks.withColumn("score", -F.col("score"))).groupBy("way", "host")
+                      .agg(F.sum("score").alias("moved"), F.max("score").alias("score"))
+                      .filter(F.col("moved") > tolerance * F.col("score")).isEmpty())
         ranks = after
     return ranks
 
