@@ -25,11 +25,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
+    """One document of each group of near-duplicates: that with the smallest id,
+    and of several rows with this id the first in the order of all columns."""
     queries.prepare(spark)
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
     kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    first = F.min(F.struct(*docs.columns)).alias("first")
+    return docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("first.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

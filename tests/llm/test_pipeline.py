@@ -27,3 +27,13 @@ def test_stages_take_effect(documents, spark, tmp_path):
     assert kept[2] == kept[1] | {21: texts[21].removeprefix(passage + " ")}
     assert set(kept[3]) <= set(kept[2]) and {r.doc_id for r in docs.filter("n_tokens > 0").collect()} == set(kept[3])
     assert corpus_pipeline.run(spark, str(tmp_path)).exceptAll(docs).count() == 0
+
+
+def test_one_row_of_each_group_stays(documents, spark):
+    import corpus_pipeline
+    text, other = (" ".join(f"{word}{i}" for i in range(60)) for word in "ab")
+    docs = documents([text, text, text, other, other + " end"], ids=[3, 3, 5, 7, 7])
+    for given in (docs, docs.repartition(3)):
+        kept = corpus_pipeline.drop_near_duplicates(spark, given, "")
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, text), (7, other)]
