@@ -167,6 +167,15 @@ def test_mix_meets_targets(spark):
     assert both.columns == docs.columns and both.count() == sum(r.copies for r in found)
 
 
+def test_taken_rows_keep_missing_ids(spark):
+    docs = spark.createDataFrame([(None, "a", "a b"), (None, None, "c"), (1, None, "d e"), (1, "a", "f")],
+                                 "doc_id long, source string, text string")
+    mixed = mixing.mix(docs, weight(1), share=9.0)
+    assert sorted(r.text for r in mixing.take(docs, mixed).collect()) == sorted(["a b", "c", "d e", "f"] * 2)
+    some = mixed.withColumn("copies", F.when(F.col("source") == "a", 1).otherwise(0))
+    assert sorted(r.text for r in mixing.take(docs, some).collect()) == ["a b", "f"]
+
+
 def test_mix_of_few_rows(spark):
     docs = spark.createDataFrame([(1, None, "a b"), (1, None, "a b"), (None, "x", None)], "doc_id long, source string, text string")
     assert sorted(r.taken for r in mixing.mix(docs, weight(1), share=9.0).collect()) == [0, 4, 4]

@@ -104,9 +104,9 @@ def mix(docs: DataFrame, weight: Column, *, share: float, max_repeats: int = 2,
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
-def take(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` takes them."""
-    often = (mixed.filter("copies > 0").groupBy(F.col(id_col).alias("_id"))
+def take(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` takes them, those without an id or source included."""
+    often = (mixed.filter("copies > 0").groupBy(F.col(id_col).alias("_id"), F.col("source").alias("_source"))
              .agg(F.max("copies").alias("_copies")))
-    return (docs.join(often, F.col(id_col) == F.col("_id"))
+    return (docs.join(often, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
