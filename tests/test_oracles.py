@@ -5,7 +5,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_query
+from helpers import assert_same_rows, data_dir, duck_query
 
 MODULES = ["machines", "scheduling", "recovery", "resources", "load"]
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from test_oracles import CASES
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from fixtures import frame
 from tracelens.functions import round_half_even_exact, round_half_up
 from tracelens.plans import approx, colocation, load, recovery, resources, scheduling
