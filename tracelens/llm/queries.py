@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import (bpe, language, licences, mixing, passages, quality, simhash, url_filter, vector_links,
-                           web_archive)
+from tracelens.llm import (bpe, infill, language, licences, mixing, passages, quality, simhash, token_counts, url_filter,
+                           vector_links, web_archive, whitening)
 from tracelens.session import ship_package
 
 #: Rules of the URL filter: host, start of the path, verdict.
@@ -16,6 +16,8 @@ URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 #: Words that a mix has, as a share of all words.
 MIX_SHARE = 1.5
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 1024
 
 
 def source_weight() -> Column:
@@ -98,3 +100,29 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document the mix of all sources takes."""
     return (mixing.mix(spark.read.parquet(f"{folder}/documents.parquet"), source_weight(), share=MIX_SHARE)
             .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, as digests, and rebuilt from that."""
+    rows = infill.fill_in_middle(read(spark, folder, "documents"), seed=42, percent=50, suffix_first_percent=80)
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in tokens, and whether a model can read it at once."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        count = token_counts.count_tokens(F.col("text"), file.read())
+    return (read(spark, folder, "documents")
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count.alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 largest components, one row per component.
+    A deviation beyond the range of a long is null."""
+    rows = whitening.whiten(read(spark, folder, "embeddings"), count=32)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "one")
+    return (rows.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", each)
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "one.whitened", "one.explained",
+                    "identity_error"))
