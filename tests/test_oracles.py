@@ -7,7 +7,7 @@ import pytest
 
 from helpers import assert_same_rows, data_dir, duck_query
 
-MODULES = ["machines", "scheduling", "recovery", "resources", "load"]
+MODULES = ["machines", "scheduling", "recovery", "resources", "load", "runs", "allocation"]
 
 
 def _cases():

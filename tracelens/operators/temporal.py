@@ -9,6 +9,9 @@ at most its distinct time points.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,28 +172,59 @@ def with_next(df: DataFrame, *, keys: list[str], order: list[Column],
 # Running totals over a global order without a single-partition window
 # ---------------------------------------------------------------------------
 
-def global_running_sum(df: DataFrame, *, order: str, values: list[str],
-                       bucket_width: int, suffix: str = "_cum") -> DataFrame:
-    """Running sums of ``values`` in ascending ``order`` across all rows.
+def keyed_running_sum(df: DataFrame, *, keys: list[str], order: str, values: list[str],
+                      bucket_width: int, suffix: str = "_cum") -> DataFrame:
+    """Running sums of ``values`` in ascending ``order`` within each key.
 
-    ``order`` must be distinct per row (pre-aggregate first).  Rows are cut
+    ``order`` must be distinct per key (pre-aggregate first).  Rows are cut
     into ``bucket_width`` ranges of ``order``; per-bucket totals (a small
     table) give each bucket's starting offset, and the running sum inside a
-    bucket is a window partitioned by bucket.  No step moves every row into
-    one partition.  Adds ``<value><suffix>`` columns.
+    bucket is a window partitioned by key and bucket.  No step moves all rows
+    of a key into one partition.  Nulls are keys like others.  Adds
+    ``<value><suffix>`` columns.
     """
     b = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
     with_b = df.withColumn("_bucket", b)
-    totals = with_b.groupBy("_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
-    prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[
+    totals = with_b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("_bucket").alias("_of_bucket"), *[F.col(k).alias(f"_of_{k}") for k in keys], *[
         F.coalesce(F.sum(f"_tot_{v}").over(prior), F.lit(0)).alias(f"_off_{v}") for v in values])
-    inner = Window.partitionBy("_bucket").orderBy(order).rowsBetween(
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    joined = with_b.join(offsets, "_bucket")
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    joined = with_b.join(offsets, reduce(and_, same, F.col("_bucket") == F.col("_of_bucket")))
     for v in values:
         joined = joined.withColumn(v + suffix, F.col(f"_off_{v}") + F.sum(v).over(inner))
-    return joined.drop("_bucket", *[f"_off_{v}" for v in values])
+    return joined.drop("_bucket", "_of_bucket", *[f"_of_{k}" for k in keys], *[f"_off_{v}" for v in values])
+
+
+def global_running_sum(df: DataFrame, *, order: str, values: list[str],
+                       bucket_width: int, suffix: str = "_cum") -> DataFrame:
+    """:func:`keyed_running_sum` across all rows."""
+    return keyed_running_sum(df, keys=[], order=order, values=values, bucket_width=bucket_width, suffix=suffix)
+
+
+def grid_averages(changes: DataFrame, grid: DataFrame, *, key: str, values: list[str], start: int, width: int) -> DataFrame:
+    """Averages of step functions over the cells of a regular time grid.
+
+    A row of ``changes`` moves the functions ``values`` of its ``key`` by the given
+    amounts (decimals; null for none) at time ``t``, or from ``start`` on if it
+    comes earlier.  It is weighed with the rest of its own cell, and fully in
+    later ones, so no row is repeated per cell.  ``grid`` holds the wanted cells
+    ``(key, cell)``; they are few, and all of them are returned.
+    """
+    t = F.greatest(F.col("t"), F.lit(start))
+    cell = F.floor((t - start) / width)
+    rest = ((cell + 1) * width - (t - start)).cast("decimal(18,0)")
+    per_cell = (changes.select(key, cell.alias("cell"), rest.alias("rest"), *values).groupBy(key, "cell")
+                .agg(*[F.sum(v).alias(f"step_{v}") for v in values], *[F.sum(F.col(v) * F.col("rest")).alias(f"area_{v}") for v in values]))
+    earlier = Window.partitionBy(key).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+
+    def average(v: str) -> Column:
+        before = F.coalesce(F.sum(f"step_{v}").over(earlier), F.lit(0)).cast("double")
+        return (before + F.coalesce(F.col(f"area_{v}"), F.lit(0)).cast("double") / width).alias(v)
+
+    return grid.join(per_cell, [key, "cell"], "left").select(key, "cell", *[average(v) for v in values])
 
 
 def global_next(df: DataFrame, *, order: str, bucket_width: int, out: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ returns the checkpointed DataFrame to the caller.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,17 @@ def stored(spark: SparkSession, key: str, result: DataFrame, storer: Storer,
     return materialised
 
 
+def as_table(spark: SparkSession, rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a Parquet table and return the table.
+
+    The folder ``path`` must not exist yet.  Without one, the table goes to a
+    new folder, called after ``name``, in the shared folder.
+    """
+    path = path or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def store_histogram(value_col: str, count_col: str) -> Storer:
     """Record ``{value_col: [...], count_col: [...]}`` in ascending value order.
 
@@ -85,10 +97,3 @@ def store_lists(group_col: str, order_by: list[str]) -> Storer:
         store.put_record(key, lists.agg(F.map_from_entries(F.sort_array(F.collect_list(
             F.struct(group_col, "entries")))).alias("by_" + group_col)))
     return run
-
-
-def store_rows(order_by: list[str]) -> Storer:
-    """Append every result row as a list entry, in ``order_by`` order."""
-    def run(store: ResultStore, key: str, df: DataFrame) -> None:
-        store.append(key, df, order_by=order_by)
-    return run

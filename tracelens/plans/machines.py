@@ -82,9 +82,9 @@ INTENDED = "intended"
 LITERAL = "literal"
 
 
-def _capacity_rows(machine_events: DataFrame) -> DataFrame:
+def _capacity_rows(machine_events: DataFrame, capacity: str = "cpus") -> DataFrame:
     return (machine_events
-            .select("machine_id", "time", "event_type", "cpus")
+            .select("machine_id", "time", "event_type", F.col(capacity).alias("cpus"))
             .filter(F.col("time").isNotNull() & F.col("event_type").isNotNull()
                     & F.col("cpus").isNotNull()))
 
@@ -251,18 +251,15 @@ FROM per"""
 # ---------------------------------------------------------------------------
 
 
-def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
-    """Online CPU capacity and machine count as a step function of time.
+def capacity_changes(machine_events: DataFrame, capacity: str = "cpus") -> DataFrame:
+    """Changes of the online capacity (``dc``) and machine count (``dn``), one row
+    per machine and time ``t``.
 
     Machine states follow :func:`availability_segments`.  Each machine's
-    contribution (``cpus`` and 1 while on, 0 while off) is taken after the
-    last of its rows at each time, turned into deltas, summed per time
-    across machines and accumulated with a bucketed prefix sum.  A time is a
-    step boundary when its delta is non-zero, so adjacent steps always
-    differ; the window start always opens the first step.
+    contribution (its capacity and 1 while on, 0 while off) is taken after the
+    last of its rows at each time and turned into differences.
     """
-    rows = _capacity_rows(machine_events)
-    h = trace_horizon(rows, INTENDED)
+    rows = _capacity_rows(machine_events, capacity)
     t0 = F.lit(WINDOW_START)
     w = Window.partitionBy("machine_id").orderBy("time", "event_type", "cpus")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -291,13 +288,23 @@ def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
     wm = Window.partitionBy("machine_id").orderBy("t")
     # Decimals add up exactly: capacity that comes and goes leaves no residue.
     c = (F.col("on") * F.col("cap")).cast("decimal(28,18)")
-    changes = settled.select(
+    return settled.select(
         "t",
         (c - F.coalesce(F.lag(c).over(wm), F.lit(0))).alias("dc"),
         (F.col("on") - F.coalesce(F.lag("on").over(wm), F.lit(0))).alias("dn"))
-    deltas = (changes.filter(F.col("t") < h)
+
+
+def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
+    """Online CPU capacity and machine count as a step function of time.
+
+    The machines' changes are summed per time and accumulated with a bucketed
+    prefix sum.  A time is a step boundary when its change is non-zero, so
+    adjacent steps always differ; the window start always opens the first step.
+    """
+    h = trace_horizon(_capacity_rows(machine_events), INTENDED)
+    deltas = (capacity_changes(machine_events).filter(F.col("t") < h)
               .groupBy("t").agg(F.sum("dc").alias("dc"), F.sum("dn").alias("dn"))
-              .filter((F.col("t") == t0) | (F.col("dc") != 0) | (F.col("dn") != 0)))
+              .filter((F.col("t") == WINDOW_START) | (F.col("dc") != 0) | (F.col("dn") != 0)))
     run = global_running_sum(deltas, order="t", values=["dc", "dn"], bucket_width=US_PER_DAY)
     nxt = global_next(run, order="t", bucket_width=US_PER_DAY)
     return nxt.select(F.col("t").alias("start_time"),

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 # Trace time constants (microseconds).
 WINDOW_START = 600_000_000
+WINDOW_END = 2_506_200_000_000
 AFTER_WINDOW = 9_223_372_036_854_775_807
 US_PER_SECOND = 1_000_000
 US_PER_HOUR = 3_600_000_000
