@@ -7,7 +7,8 @@ import pytest
 
 from helpers import assert_same_rows, data_dir, duck_query
 
-MODULES = ["machines", "scheduling", "recovery", "resources", "load", "runs", "allocation"]
+MODULES = ["machines", "scheduling", "recovery", "resources", "load", "runs", "allocation", "consistency", "placement",
+           "recommendations"]
 
 
 def _cases():

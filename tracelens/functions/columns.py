@@ -20,6 +20,12 @@ def exact_mean(value: Column | str) -> Column:
     return F.avg(value.cast("decimal(28,18)")).cast("double")
 
 
+def exact_mean_sql(column: str) -> str:
+    """:func:`exact_mean` in DuckDB's SQL: whole units of 10**-22, rounded half up."""
+    units = f"replace(sum({column}::VARCHAR::DECIMAL(28, 18))::VARCHAR, '.', '')::HUGEINT"
+    return f"(((20000 * {units} + count({column})) // nullif(2 * count({column}), 0))::VARCHAR || 'e-22')::DOUBLE"
+
+
 def ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double, null when ``den`` is 0 or null."""
     return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))

@@ -15,19 +15,19 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sweep-line values are summed as integers in units of 1e-12, so interval
-# sums are exact, independent of row order, and exactly 0 in idle gaps.
+# Sweep-line values are summed as integers, by default in units of 1e-12, so
+# interval sums are exact, independent of row order, and exactly 0 in idle gaps.
 FIXED_POINT_SCALE = 1e12
 
 
-def to_fixed_point(value: Column) -> Column:
+def to_fixed_point(value: Column, scale: float = FIXED_POINT_SCALE) -> Column:
     # floor(x + 0.5) stays in generated code; Spark's round on doubles
     # goes through a decimal object per value.
-    return F.floor(value * F.lit(FIXED_POINT_SCALE) + F.lit(0.5)).cast("long")
+    return F.floor(value * F.lit(scale) + F.lit(0.5)).cast("long")
 
 
-def from_fixed_point(value: Column) -> Column:
-    return value.cast("double") / F.lit(FIXED_POINT_SCALE)
+def from_fixed_point(value: Column, scale: float = FIXED_POINT_SCALE) -> Column:
+    return value.cast("double") / F.lit(scale)
 
 
 # ---------------------------------------------------------------------------
@@ -110,7 +110,8 @@ def state_segments(events: DataFrame, *, key: str, time: str, kind: str,
 # ---------------------------------------------------------------------------
 
 def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
-                   value: str, out: str = "usage", points: DataFrame | None = None) -> DataFrame:
+                   value: str, out: str = "usage", points: DataFrame | None = None,
+                   scale: float = FIXED_POINT_SCALE) -> DataFrame:
     """Flatten overlapping ``[start, end)`` intervals per key.
 
     Each row adds ``value`` over its interval.  For every key the distinct
@@ -121,6 +122,9 @@ def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
     rows.  A row with ``end < start`` covers nothing.  Returns
     ``keys + [start, end, out]``.
 
+    Values are rounded to units of ``1 / scale``.  A key's sum must stay below
+    ``2**63 / scale`` (nine million by default); smaller values need a larger scale.
+
     ``points``, with the columns ``keys + ["t"]``, are counted by the same
     pass: a point belongs to the interval with ``start <= t < end``.  Only keys
     with a point are then returned, with ``n_points`` per interval (possibly 0)
@@ -128,7 +132,7 @@ def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
     """
     # A row whose end precedes its start covers nothing, but its times
     # still bound intervals.
-    fp = F.when(F.col(end) > F.col(start), to_fixed_point(F.col(value))).otherwise(F.lit(0).cast("long"))
+    fp = F.when(F.col(end) > F.col(start), to_fixed_point(F.col(value), scale)).otherwise(F.lit(0).cast("long"))
     deltas = rows.select(*keys, F.explode(F.array(
         F.struct(F.col(start).alias("t"), fp.alias("d")),
         F.struct(F.col(end).alias("t"), (-fp).alias("d")),
@@ -138,7 +142,7 @@ def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
     interval = [F.col("t").alias(start), F.lead("t").over(w).alias(end)]
     if points is None:
         bounds = deltas.groupBy(*keys, "t").agg(F.sum("d").alias("d"))
-        swept = bounds.select(*keys, *interval, from_fixed_point(F.sum("d").over(upto)).alias(out))
+        swept = bounds.select(*keys, *interval, from_fixed_point(F.sum("d").over(upto), scale).alias(out))
         return swept.filter(F.col(end).isNotNull())
     # A time without a delta holds points only and bounds no interval.
     marks = (deltas.withColumn("n", F.lit(0).cast("long"))
@@ -148,7 +152,7 @@ def sweep_timeline(rows: DataFrame, *, keys: list[str], start: str, end: str,
                            (F.sum("n").over(upto) - F.col("n")).alias("before"),
                            F.sum("n").over(Window.partitionBy(*keys)).alias("all"))
               .filter(F.col("d").isNotNull() & (F.col("all") > 0)))
-    swept = bounds.select(*keys, *interval, from_fixed_point(F.col("value")).alias(out),
+    swept = bounds.select(*keys, *interval, from_fixed_point(F.col("value"), scale).alias(out),
                           (F.lead("before").over(w) - F.col("before")).alias("n_points"),
                           (F.first("before").over(upto) > 0).alias("early"))
     return swept.filter(F.col(end).isNotNull())
@@ -168,6 +172,21 @@ def with_next(df: DataFrame, *, keys: list[str], order: list[Column],
     return out
 
 
+def latest_before(rows: DataFrame, states: DataFrame, *, keys: list[str], time: str, out: str) -> DataFrame:
+    """Every row of ``rows`` with the latest state of its key at ``time`` or before.
+
+    ``states`` holds ``keys + ["t", out]``, with ``out`` a struct and one row per key
+    and ``t``.  Both sides are sorted together once per key; no row is compared
+    with every state.  ``out`` is null where no state precedes the row.  The
+    states come along as rows of their own, with ``is_state`` and nulls in the
+    other columns of ``rows``.
+    """
+    both = (rows.withColumns({"_t": F.col(time), "is_state": F.lit(False)})
+            .unionByName(states.withColumnRenamed("t", "_t").withColumn("is_state", F.lit(True)), allowMissingColumns=True))
+    upto = Window.partitionBy(*keys).orderBy("_t", F.desc("is_state")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn(out, F.last(out, ignorenulls=True).over(upto)).drop("_t")
+
+
 # ---------------------------------------------------------------------------
 # Running totals over a global order without a single-partition window
 # ---------------------------------------------------------------------------

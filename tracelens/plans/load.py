@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import pct, ratio, round_half_even_exact
+from tracelens.functions import exact_mean, exact_mean_sql, pct, ratio, round_half_even_exact
 from tracelens.operators import sweep_timeline
 from tracelens.plans.jobs import store_parallel_lists, stored
 from tracelens.schema import CAPACITY_USAGE, EVICT
@@ -43,7 +43,7 @@ def machine_capacity(machine_events: DataFrame, resources: tuple[str, ...] = LOA
     """Mean non-null capacity over all of a machine's rows, per resource;
     machines without a positive capacity are left out."""
     per = machine_events.groupBy("machine_id").agg(
-        *[F.avg(CAPACITY_USAGE[r][0]).alias(r) for r in resources])
+        *[exact_mean(CAPACITY_USAGE[r][0]).alias(r) for r in resources])
     entries = F.array(*[F.struct(F.lit(r).alias("resource"), F.col(r).alias("capacity")) for r in resources])
     return (per.select("machine_id", F.inline(entries))
             .filter(F.col("capacity") > 0))
@@ -152,16 +152,18 @@ def machine_utilization_quantiles(machine_events: DataFrame, task_usage: DataFra
     machine = Window.partitionBy("resource", "machine_id")
     shares = levels.select("resource", "machine_id", "utilization", F.sum("us").over(machine).alias("total"),
                            F.sum("us").over(machine.orderBy("utilization")).alias("upto"))
+    exact = "decimal(20,0)"   # a hundred times the longest span exceeds a long
 
     def quantile(percent: int) -> Column:
-        return F.min(F.when(100 * F.col("upto") >= percent * F.col("total"), F.col("utilization")))
+        reached = 100 * F.col("upto").cast(exact) >= percent * F.col("total").cast(exact)
+        return F.min(F.when(reached, F.col("utilization")))
 
     return shares.groupBy("resource", "machine_id").agg(
         F.max("total").alias("observed_us"), quantile(50).alias("p50_utilization"),
         quantile(95).alias("p95_utilization"))
 
 
-_TIMELINE_SQL = """
+_TIMELINE_SQL = f"""
 WITH vals AS (
   SELECT 'cpu' AS resource, machine_id, start_time, end_time, floor(cpu_rate * 1e12 + 0.5)::BIGINT AS v
   FROM task_usage WHERE cpu_rate IS NOT NULL
@@ -181,8 +183,8 @@ timeline AS (
   WHERE iv.end_time IS NOT NULL
   GROUP BY 1, 2, 3, 4),
 cap AS (
-  SELECT machine_id, 'cpu' AS resource, avg(cpus) AS capacity FROM machine_events GROUP BY 1
-  UNION ALL SELECT machine_id, 'mem', avg(memory) FROM machine_events GROUP BY 1),
+  SELECT machine_id, 'cpu' AS resource, {exact_mean_sql("cpus")} AS capacity FROM machine_events GROUP BY 1
+  UNION ALL SELECT machine_id, 'mem', {exact_mean_sql("memory")} FROM machine_events GROUP BY 1),
 loaded AS (
   SELECT t.*, c.capacity, t.usage / c.capacity AS utilization
   FROM timeline t JOIN cap c USING (resource, machine_id) WHERE c.capacity > 0),

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import exact_mean, ratio, round_half_even_exact, round_half_up, trace_hour
+from tracelens.functions import exact_mean, exact_mean_sql, ratio, round_half_even_exact, round_half_up, trace_hour
 from tracelens.plans.jobs import store_parallel_lists, stored
 from tracelens.plans.machines import machine_platforms
 from tracelens.plans.scheduling import first_class
@@ -23,26 +23,30 @@ from tracelens.sources.tables import read_table
 RESOURCES = ("cpu", "mem", "disk")
 
 
-def task_requests(task_events: DataFrame, mean: Callable[[str], Column] = F.avg) -> DataFrame:
+def task_requests(task_events: DataFrame) -> DataFrame:
     """Per task: mean request of each resource over its event rows and its
-    user (least non-null value)."""
+    user (least non-null value).
+
+    Requests become keys, often after rounding, so their means are exact: no
+    order of the rows moves a task to another key.
+    """
     return task_events.groupBy(*TASK_KEY).agg(
         F.min("user").alias("user"),
-        *[mean(req).alias(f"{r}_request") for r, (req, _) in REQUEST_USAGE.items()])
+        *[exact_mean(req).alias(f"{r}_request") for r, (req, _) in REQUEST_USAGE.items()])
 
 
-def task_usage_means(task_usage: DataFrame) -> DataFrame:
+def task_usage_means(task_usage: DataFrame, mean: Callable[[str], Column] = F.avg) -> DataFrame:
     """Per task: mean usage of each resource over its usage rows."""
     return task_usage.groupBy(*TASK_KEY).agg(
-        *[F.avg(use).alias(f"{r}_used") for r, (_, use) in REQUEST_USAGE.items()])
+        *[mean(use).alias(f"{r}_used") for r, (_, use) in REQUEST_USAGE.items()])
 
 
 def request_usage_pairs(task_events: DataFrame, task_usage: DataFrame,
                         resources: tuple[str, ...] = RESOURCES,
-                        mean: Callable[[str], Column] = F.avg) -> DataFrame:
+                        used_mean: Callable[[str], Column] = F.avg) -> DataFrame:
     """Long table ``(job_id, task_index, resource, request, used)`` over tasks
     present in both tables; either value may be null."""
-    joined = task_requests(task_events, mean).join(task_usage_means(task_usage), list(TASK_KEY))
+    joined = task_requests(task_events).join(task_usage_means(task_usage, used_mean), list(TASK_KEY))
     entries = F.array(*[F.struct(F.lit(r).alias("resource"), F.col(f"{r}_request").alias("request"),
                                  F.col(f"{r}_used").alias("used")) for r in resources])
     return joined.select(*TASK_KEY, "user", F.inline(entries))
@@ -64,11 +68,8 @@ def usage_per_request(task_events: DataFrame, task_usage: DataFrame,
 
 def usage_per_request_exact(task_events: DataFrame, task_usage: DataFrame,
                             resources: tuple[str, ...] = RESOURCES) -> DataFrame:
-    """As :func:`usage_per_request`, grouping by the unrounded mean request.
-
-    The mean is summed exactly: as a key it must not depend on row order.
-    """
-    pairs = request_usage_pairs(task_events, task_usage, resources, exact_mean)
+    """As :func:`usage_per_request`, grouping by the unrounded mean request."""
+    pairs = request_usage_pairs(task_events, task_usage, resources)
     return _per_request(pairs, F.col("request"))
 
 
@@ -76,7 +77,7 @@ def usage_per_request_rounded(task_events: DataFrame, task_usage: DataFrame,
                               resources: tuple[str, ...] = RESOURCES) -> DataFrame:
     """Table-API variant: per-task request and use both rounded half-up to
     0.01; tasks without a request form their own (null) group."""
-    pairs = request_usage_pairs(task_events, task_usage, resources)
+    pairs = request_usage_pairs(task_events, task_usage, resources, exact_mean)
     return (pairs.groupBy("resource", round_half_up(F.col("request"), 2).alias("requested"))
             .agg(F.avg(round_half_up(F.col("used"), 2)).alias("avg_used"),
                  F.stddev_pop(round_half_up(F.col("used"), 2)).alias("std_used")))
@@ -101,7 +102,7 @@ def usage_quantiles_per_request(task_events: DataFrame, task_usage: DataFrame,
 
 def usage_per_request_by_class(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """CPU use against CPU request (rounded to 0.01) per scheduling class."""
-    req = task_events.groupBy(*TASK_KEY).agg(F.avg("cpu_request").alias("request"),
+    req = task_events.groupBy(*TASK_KEY).agg(exact_mean("cpu_request").alias("request"),
                                              first_class().alias("scheduling_class"))
     use = task_usage.groupBy(*TASK_KEY).agg(F.avg("cpu_rate").alias("used"))
     joined = (req.join(use, list(TASK_KEY))
@@ -128,12 +129,12 @@ def usage_request_fit(task_events: DataFrame, task_usage: DataFrame,
                       (F.col("my") - slope * F.col("mx")).alias("intercept"), corr.alias("corr"))
 
 
-_PAIRS_SQL = """
-WITH req AS (SELECT job_id, task_index, min("user") AS "user", avg(cpu_request) AS cpu_r,
-                    avg(memory_request) AS mem_r, avg(disk_space_request) AS disk_r
+_PAIRS_SQL = f"""
+WITH req AS (SELECT job_id, task_index, min("user") AS "user", {exact_mean_sql("cpu_request")} AS cpu_r,
+                    {exact_mean_sql("memory_request")} AS mem_r, {exact_mean_sql("disk_space_request")} AS disk_r
              FROM task_events GROUP BY 1, 2),
-use AS (SELECT job_id, task_index, avg(cpu_rate) AS cpu_u, avg(canonical_memory_usage) AS mem_u,
-               avg(local_disk_space_usage) AS disk_u FROM task_usage GROUP BY 1, 2),
+use AS (SELECT job_id, task_index, {exact_mean_sql("cpu_rate")} AS cpu_u, {exact_mean_sql("canonical_memory_usage")} AS mem_u,
+               {exact_mean_sql("local_disk_space_usage")} AS disk_u FROM task_usage GROUP BY 1, 2),
 j AS (SELECT * FROM req JOIN use USING (job_id, task_index)),
 pairs AS (
   SELECT job_id, task_index, "user", 'cpu' AS resource, cpu_r AS request, cpu_u AS used FROM j
@@ -146,7 +147,7 @@ SELECT resource, printf('%.2f', request)::DOUBLE AS requested, avg(used) AS avg_
 FROM pairs WHERE request IS NOT NULL AND used IS NOT NULL GROUP BY 1, 2
 """
 USAGE_PER_REQUEST_EXACT_SQL = _PAIRS_SQL + """
-SELECT resource, round(request, 15) AS requested, avg(used) AS avg_used, stddev_pop(used) AS std_used
+SELECT resource, request AS requested, avg(used) AS avg_used, stddev_pop(used) AS std_used
 FROM pairs WHERE request IS NOT NULL AND used IS NOT NULL GROUP BY 1, 2
 """
 USAGE_PER_REQUEST_ROUNDED_SQL = _PAIRS_SQL + """
@@ -161,8 +162,8 @@ SELECT resource, count(*)::BIGINT AS n_tasks,
        CASE WHEN var_pop(request) > 0 AND var_pop(used) > 0 THEN corr(request, used) END AS corr
 FROM pairs WHERE request IS NOT NULL AND used IS NOT NULL GROUP BY 1
 """
-USAGE_PER_REQUEST_BY_CLASS_SQL = """
-WITH req AS (SELECT job_id, task_index, avg(cpu_request) AS request,
+USAGE_PER_REQUEST_BY_CLASS_SQL = f"""
+WITH req AS (SELECT job_id, task_index, {exact_mean_sql("cpu_request")} AS request,
                     arg_min(scheduling_class, (time, event_type, scheduling_class))
                       FILTER (WHERE scheduling_class IS NOT NULL) AS scheduling_class
              FROM task_events GROUP BY 1, 2),

@@ -1,18 +1,15 @@
 """Task runs: where each attempt of a task ran, from when to when, and how it ended.
 
-The event log is cut into runs by one ordered pass per task.  Other tables meet
-the runs by a merge: their rows and the run starts of a task are sorted
-together, and each row takes the latest start before it.  No range join compares
-a row with every run.
+The event log is cut into runs by one ordered pass per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import pct
-from tracelens.operators import keyed_running_sum
+from tracelens.operators import keyed_running_sum, latest_before
 from tracelens.plans.jobs import as_table
 from tracelens.schema import AFTER_WINDOW, EVICT, LOST, SCHEDULE, TASK_KEY, US_PER_SECOND, WINDOW_END, WINDOW_START
 from tracelens.sources.tables import read_table
@@ -42,20 +39,6 @@ def task_runs(task_events: DataFrame) -> DataFrame:
                        F.when(ended, F.col("following.event_type")).alias("end_event"))
 
 
-def latest_run(rows: DataFrame, runs: DataFrame, time: Column, kept: list[str]) -> DataFrame:
-    """Every row of ``rows`` with ``run``: a struct of the columns ``kept`` of its
-    task's latest run that starts at ``time`` or before, null if there is none.
-
-    The starts themselves come along as rows with null in all columns of
-    ``rows`` but the task key, and with ``is_start``.
-    """
-    own = [c for c in rows.columns if c not in TASK_KEY]
-    both = (runs.select(*TASK_KEY, F.col("start_time").alias("_at"), F.lit(True).alias("is_start"), F.struct(*kept).alias("_run"))
-            .unionByName(rows.select("*", time.alias("_at"), F.lit(False).alias("is_start")), allowMissingColumns=True))
-    upto = Window.partitionBy(*TASK_KEY).orderBy("_at", F.desc("is_start")).rowsBetween(Window.unboundedPreceding, 0)
-    return both.select(*TASK_KEY, *own, "is_start", F.last("_run", ignorenulls=True).over(upto).alias("run"))
-
-
 def wasted_compute(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """CPU and memory seconds consumed by runs of each class and way to end.
 
@@ -65,9 +48,10 @@ def wasted_compute(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     seconds = F.greatest(F.col("end_time") - F.col("start_time"), F.lit(0)) / US_PER_SECOND
     used = task_usage.select(*TASK_KEY, "start_time", (F.col("cpu_rate") * seconds).alias("cpu"),
                              (F.col("canonical_memory_usage") * seconds).alias("mem"))
-    merged = latest_run(used, task_runs(task_events), F.col("start_time"), ["scheduling_class", "end_event"])
+    runs = task_runs(task_events).select(*TASK_KEY, F.col("start_time").alias("t"), F.struct("scheduling_class", "end_event").alias("run"))
+    merged = latest_before(used, runs, keys=list(TASK_KEY), time="start_time", out="run")
     totals = (merged.groupBy(F.col("run.scheduling_class").alias("scheduling_class"), F.col("run.end_event").alias("end_event"))
-              .agg(F.sum(F.col("is_start").cast("long")).alias("n_runs"),
+              .agg(F.sum(F.col("is_state").cast("long")).alias("n_runs"),
                    F.coalesce(F.sum("cpu"), F.lit(0.0)).alias("cpu_seconds"),
                    F.coalesce(F.sum("mem"), F.lit(0.0)).alias("mem_seconds")))
     of_class = F.sum("cpu_seconds").over(Window.partitionBy("scheduling_class"))
