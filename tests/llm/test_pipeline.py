@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 
 def test_stages_take_effect(documents, spark, tmp_path):
@@ -37,3 +38,17 @@ def test_one_row_of_each_group_stays(documents, spark):
         kept = corpus_pipeline.drop_near_duplicates(spark, given, "")
         assert kept.columns == docs.columns
         assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, text), (7, other)]
+
+
+def test_given_columns_pass_through(documents, spark):
+    import corpus_pipeline
+    names = ["measures", "failed_rules", "n_words", "n_removed", "removed", "kept_text", "fingerprint", "copies", "target", "_row", "at"]
+    text = " ".join(f"word{i}" for i in range(80))
+    docs = documents([text, text.upper(), text + " " + " ".join(f"more{i}" for i in range(80))]).select("*", *[F.lit(7).alias(n) for n in names])
+    for given, left in ((docs, {0, 2}), (docs.limit(0), set())):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            given = stage(spark, given, "").checkpoint()
+            assert given.columns == docs.columns
+            rows = given.collect()
+            assert all(r[n] == 7 for r in rows for n in names)
+        assert {r.doc_id for r in rows} <= left and bool(rows) == bool(left)

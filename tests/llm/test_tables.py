@@ -55,11 +55,42 @@ def test_linked_hosts_without_pages_are_seeds(spark):
     assert rows["friend.com"].trust > 0
 
 
-def test_distrust_reaches_as_far_from_many_seeds(spark):
-    pages = [(f"http://s{i}.net/", "") for i in range(3000)]
-    pages += [("http://h0.com/", links("http://s0.net/"))] + [(f"http://h{i}.com/", links(f"http://h{i - 1}.com/")) for i in range(1, 5)]
+@pytest.mark.parametrize("seeds", [1, 3000])
+def test_distrust_fades_alike_from_few_and_many_seeds(spark, seeds):
+    pages = [(f"http://s{i}.net/", "") for i in range(seeds)]
+    pages += [("http://h1.com/", links("http://s0.net/"))] + [(f"http://h{i}.com/", links(f"http://h{i - 1}.com/") * 9) for i in range(2, 7)]
     table = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages)], "page_id long, url string, html string")
-    assert url_filter.judge_pages(table, RULES).filter("verdict = 'allow'").count() == 0
+    allowed = url_filter.judge_pages(table, RULES).filter("verdict = 'allow'").collect()
+    assert {r.host for r in allowed} == {f"h{i}.com" for i in range(3, 7)}
+
+
+def test_scores_equal_a_dense_power_iteration(spark):
+    rng = np.random.default_rng(3)
+    hosts = [f"h{i}.{'net' if i % 7 == 0 else 'org' if i % 7 == 1 else 'com'}" for i in range(30)]
+    targets = [rng.choice(30, 3, replace=False) for _ in hosts]
+    html = [links(*[f"http://{hosts[t]}/fr/{k}" for t in own for k in range(1 + t % 2)]) + "<p>" + "x" * 200_000 * (i == 2) for i, own in enumerate(targets)]
+    table = spark.createDataFrame([(i, f"http://{h}/fr/", html[i]) for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    flow = np.zeros((30, 30))
+    for i, own in enumerate(targets):
+        for t in own:
+            flow[i, t] += (1 + t % 2) * (t != i)
+    want = {}
+    for way, matrix, seed in (("trust", flow, 1), ("distrust", flow.T, 0)):
+        start = np.array([0.15 * (i % 7 == seed) for i in range(30)])
+        shares, score = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1), start
+        for _ in range(200):
+            score = start + 0.85 * score @ shares
+        want[way] = score
+    for row in url_filter.judge_pages(table, RULES).collect():
+        assert (row.trust, row.distrust) == pytest.approx((want["trust"][row.page_id], want["distrust"][row.page_id]), abs=2e-3)
+
+
+def test_archived_ids_beyond_doubles(spark):
+    first, html = 2**53 + 1, "<p>long enough to be stored once</p>" * 5
+    table = spark.createDataFrame([(first, "u", html), (first + 2, "u", html), (None, "u", html), (-2**63, "u", "")],
+                                  "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: r.refers_to for r in web_archive.archive_pages(spark, table).collect()}
+    assert found == {first: None, first + 2: first, None: None, -2**63: None}
 
 
 def test_archives_round_trip(spark):

@@ -133,10 +133,28 @@ def plain_removal(given, size):
         yield len(own), len(gone), " ".join(w for j, w in enumerate(own) if j not in gone)
 
 
-@pytest.mark.parametrize("bits", [20, 22])
-def test_passages_equal_plain_removal(documents, bits):
+def test_long_words_of_equal_letters_differ(documents):
+    # Made-up words whose letters follow the Thue-Morse sequence and its complement:
+    # polynomials modulo a power of two can't tell them apart.
+    signs = [bin(i).count("1") % 2 for i in range(4096)]
+    start = " ".join("abcdefghijkl")
+    given = [f"{start} {''.join('xy'[s] for s in signs)}", f"{start} {''.join('yx'[s] for s in signs)}"]
+    assert [r.n_removed for r in passages.remove_repeated_passages(documents(given)).collect()] == [0, 0]
+
+
+def test_sketches_follow_the_corpus(documents, monkeypatch):
+    docs = documents(["word " * 60_000] * 5)
+    assert passages.sketches_for(docs, 13, 30) == (20, 1)
+    monkeypatch.setattr(passages, "SKETCH_BITS", (4, 30))
+    bits, parts = passages.sketches_for(docs, 13, 14)
+    assert bits == 14 and parts * 2**14 >= 2 * 300_000 * 2 / 7
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_passages_equal_plain_removal(documents, monkeypatch, parts):
+    monkeypatch.setattr(passages, "sketches_for", lambda *_: (20, parts))
     given = ODD + texts(5) + ["word " * 40, texts(5)[2] + " " + texts(5)[6]]
-    cut = passages.remove_repeated_passages(documents(given), 13, sketch_bits=bits).collect()
+    cut = passages.remove_repeated_passages(documents(given), 13).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in cut} == dict(enumerate(plain_removal(given, 13)))
     for row in cut:
         words = WORD.findall(row.text or "")

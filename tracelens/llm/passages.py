@@ -11,52 +11,56 @@ those windows:
 2. Only windows that the sketch calls repeated are grouped exactly, each with
    the smallest document that holds it.
 
-The sketch has a fixed size.  When a corpus outgrows it, more windows reach the
-second pass; the result stays the same.
+The sketch grows with the corpus.  Beyond the memory set for it, the anchors are
+dealt over several sketches, and the passes are made for one after another.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelens.session import shared_folder
+
 SECTION_WORDS = 1 << 14     # longer documents are looked at in overlapping sections
 SLICE_BYTES = 1 << 18       # text hashed at once
 SETTLED_ROWS = 1 << 17      # suspected windows compared with each other before the shuffle
 BLOCK_BITS = 20             # cells in one block of the sketch, as a power of two
 ANCHOR_WORDS = 8
+KNOWN_WORDS = 100_000       # bound on the words a worker remembers
+SKETCH_BITS = 20, 30        # least and most cells in a row of the sketch, as powers of two
 
 
-class RunHasher:
-    """Hashes of word runs in a line of words joined by spaces, from prefix sums
-    of a polynomial over its bytes."""
+class WordDigests(dict):
+    """128 bits for every word, as bytes; remembered up to a bound."""
 
-    def __init__(self, seed: int):
-        rng = np.random.default_rng(seed)
-        self.bytes = rng.integers(0, 2**64, 256, np.uint64)
-        self.base = int(rng.integers(0, 2**61)) * 8 + 5
-        self.powers = self.inverse = np.ones(1, np.uint64)
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        digest = self[word] = hashlib.blake2b(word, digest_size=16).digest()
+        return digest
 
-    def sums(self, line: np.ndarray) -> np.ndarray:
-        if len(self.powers) <= len(line):
-            factors = np.array([[self.base], [pow(self.base, -1, 2**64)]], np.uint64).repeat(len(line) + 1, axis=1)
-            factors[:, 0] = 1
-            self.powers, self.inverse = np.cumprod(factors, axis=1, dtype=np.uint64)
-        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.bytes[line] * self.powers[:len(line)])])
 
-    def runs(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        x = (sums[ends] - sums[starts]) * self.inverse[starts]
-        x ^= x >> np.uint64(32)
-        x *= np.uint64(0xD6E8FEB86659FD93)
-        return x ^ (x >> np.uint64(32))
+DIGESTS = WordDigests()
+#: Random odd factors, one per place in a run, for each half of the digests.
+FACTORS = np.random.default_rng(1).integers(0, 2**63, (2, 1000), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-HASHERS = RunHasher(1), RunHasher(2)
+def run_hashes(words: np.ndarray, size: int, half: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, from one half of each word's digest."""
+    x = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for place, factor in zip(range(size), np.resize(FACTORS[half], size)):
+        x += words[place:place + len(x), half] * factor
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
 
 
 def windows(texts: list[bytes], size: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -80,21 +84,18 @@ def windows(texts: list[bytes], size: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _slice_windows(words: list[bytes], sections: list[tuple[int, int, int]], size: int) -> tuple[np.ndarray, ...]:
-    line = np.frombuffer(b" ".join(words), np.uint8)
-    ends = np.append(np.flatnonzero(line == 32), len(line))
-    starts = np.concatenate([[0], ends[:-1] + 1])
+    digests = np.frombuffer(b"".join(map(DIGESTS.__getitem__, words)), np.uint64).reshape(-1, 2)
     number, first, length = np.array(sections).T
     begins = np.cumsum(length) - length
     inside = np.arange(len(words)) - np.repeat(begins, length)
     at = np.flatnonzero(inside <= np.repeat(length, length) - size)
     section = np.repeat(np.arange(len(length)), length - size + 1)
-    a, b = (hasher.sums(line) for hasher in HASHERS)
     run = min(ANCHOR_WORDS, size)
-    anchors = HASHERS[0].runs(a, starts[:len(words) - run + 1], ends[run - 1:])
+    anchors = run_hashes(digests, run, 0)
     lowest = anchors[at]
     for shift in range(1, size - run + 1):
         np.minimum(lowest, anchors[at + shift], out=lowest)
-    key, check = (h.runs(s, starts[at], ends[at + size - 1]) for h, s in zip(HASHERS, (a, b)))
+    key, check = (run_hashes(digests, size, half)[at] for half in (0, 1))
     return number[section], first[section] + inside[at], lowest, key.view(np.int64), (check >> np.uint64(33)).astype(np.int32)
 
 
@@ -114,7 +115,20 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), np.uint8)
 
 
-def repeated_cells(docs: DataFrame, size: int, bits: int) -> DataFrame:
+def sketches_for(docs: DataFrame, size: int, most_bits: int) -> tuple[int, int]:
+    """Cells of a sketch row, as a power of two, and the number of sketches, so
+    that there are at least two cells for every anchor to count.
+
+    Anchors change about twice in as many windows as a window holds runs; words
+    are taken to have six bytes with their space.
+    """
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    wanted = (2 * 2 * text_bytes // (6 * (max(0, size - ANCHOR_WORDS) + 2))).bit_length()
+    bits = min(max(wanted, SKETCH_BITS[0]), most_bits)
+    return bits, 1 << max(0, wanted - bits)
+
+
+def repeated_cells(docs: DataFrame, size: int, bits: int, part: int, parts: int) -> DataFrame:
     """``(line, block, more)``: per block of each sketch row the packed bitmap
     of cells that count two or more.  At most ``2 * 2 ** bits / 8`` bytes."""
 
@@ -124,7 +138,7 @@ def repeated_cells(docs: DataFrame, size: int, bits: int) -> DataFrame:
             for number, _, anchor, _, _ in windows([t or b"" for t in frame["text"]], size):
                 # Neighbouring windows with one anchor count once.
                 new = np.diff(anchor, prepend=~anchor[:1]).astype(bool) | np.diff(number, prepend=-1).astype(bool)
-                held.append(anchor[new])
+                held.append(anchor[new & (anchor % np.uint64(parts) == part)])
                 if sum(map(len, held)) >= 1 << 21:
                     yield sketch(np.concatenate(held))
                     held = []
@@ -171,12 +185,20 @@ def repeated_cells(docs: DataFrame, size: int, bits: int) -> DataFrame:
     return sketches.select("line", "block", "more")
 
 
-def repeated_windows(docs: DataFrame, size: int, bits: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, size: int, most_bits: int) -> DataFrame:
     """``(id, at)``: starts of the windows that a document with a smaller id holds too."""
+    bits, parts = sketches_for(docs, size, most_bits)
+    if parts == 1:
+        return _repeated_windows(docs, size, bits, 0, 1)
+    shared_folder(docs.sparkSession)   # each sketch is done with before the next is made
+    return reduce(DataFrame.unionAll, [_repeated_windows(docs, size, bits, part, parts).checkpoint() for part in range(parts)])
+
+
+def _repeated_windows(docs: DataFrame, size: int, bits: int, part: int, parts: int) -> DataFrame:
     sc = docs.sparkSession.sparkContext
     line_bytes, block_bytes = 1 << bits >> 3, 1 << BLOCK_BITS >> 3
     sketch = bytearray(2 * line_bytes)
-    for row in repeated_cells(docs, size, bits).toLocalIterator():
+    for row in repeated_cells(docs, size, bits, part, parts).toLocalIterator():
         start = row["line"] * line_bytes + row["block"] * block_bytes
         sketch[start:start + block_bytes] = zlib.decompress(row["more"])
     shared = sc.broadcast(bytes(sketch))
@@ -187,7 +209,7 @@ def repeated_windows(docs: DataFrame, size: int, bits: int) -> DataFrame:
         for frame in frames:
             ids = frame["id"].to_numpy()
             for number, start, anchor, key, check in windows([t or b"" for t in frame["text"]], size):
-                seen = np.ones(len(anchor), bool)
+                seen = anchor % np.uint64(parts) == part
                 for line, cells in zip(lines, sketch_cells(anchor, bits)):
                     seen &= (line[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
                 held.append(pd.DataFrame({"key": key[seen], "check": check[seen],
@@ -221,7 +243,7 @@ def settle(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13, *, id_col: str = "doc_id",
-                             text_col: str = "text", sketch_bits: int = 28) -> DataFrame:
+                             text_col: str = "text", sketch_bits: int = SKETCH_BITS[1]) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed``, ``removed`` and ``kept_text`` added.
 
     ``removed`` lists the word ranges ``(start, end)`` that went; ``kept_text``

@@ -3,8 +3,8 @@
 Rules decide the pages they fit.  They also seed two personalised PageRanks
 over the links between hosts: trust flows along links from hosts that the rules
 allow, distrust flows against them from hosts that the rules block, since a
-page answers for what it links to.  A host whose distrust outweighs its trust
-is blocked wherever no rule fits.
+page answers for what it links to.  A host whose distrust is large and outweighs
+its trust is blocked wherever no rule fits.
 """
 
 from __future__ import annotations
@@ -63,35 +63,36 @@ def seeded(verdicts: Column) -> Column:
 def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``(way, host, score)``: personalised PageRank, for each ``way``, over its
     ``links`` (``way``, ``src``, ``dst``, ``n``) from its ``seeds`` (``way``,
-    ``host``, ``score`` summing to one).  Rounds go on until none reaches
-    a new host or raises the score of any by more than ``tolerance`` of it, so
-    neither the number of seeds nor their distance matters."""
+    ``host``).  Every seed starts with ``1 - damping``, however many there are.
+    Rounds go on until no host's score rises by more than ``tolerance``."""
     out = links.groupBy("way", "src").agg(F.sum("n").alias("total"))
     shares = links.join(out, ["way", "src"]).select("way", "src", "dst", (F.col("n") / F.col("total")).alias("part")).checkpoint()
-    start = seeds.select("way", "host", ((1 - damping) * F.col("score")).alias("score")).checkpoint()
+    start = seeds.select("way", "host", F.lit(1 - damping).alias("score")).checkpoint()
     ranks, moving = start, True
     while moving:
         flow = (ranks.withColumnRenamed("host", "src").join(shares, ["way", "src"])
                 .select("way", F.col("dst").alias("host"), (damping * F.col("score") * F.col("part")).alias("score")))
         after = flow.unionByName(start).groupBy("way", "host").agg(F.sum("score").alias("score")).checkpoint()
         moving = not (after.unionByName(ranks.withColumn("score", -F.col("score"))).groupBy("way", "host")
-                      .agg(F.sum("score").alias("moved"), F.max("score").alias("score"))
-                      .filter(F.col("moved") > tolerance * F.col("score")).isEmpty())
+                      .agg(F.sum("score").alias("moved")).filter(F.col("moved") > tolerance).isEmpty())
         ranks = after
     return ranks
 
 
-def judge_pages(pages: DataFrame, rules: list[Rule], *, threshold: float = 1.0, id_col: str = "page_id",
-                url_col: str = "url", html_col: str = "html") -> DataFrame:
+def judge_pages(pages: DataFrame, rules: list[Rule], *, threshold: float = 1.0, least_distrust: float = 0.1,
+                id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(id_col, host, path, rule, verdict, trust, distrust)`` for every row.
 
     ``verdict`` is that of the longest fitting rule.  Without one, the host is
-    blocked if its distrust exceeds ``threshold`` times its trust, else
-    allowed; so a host that no link connects to a seed is allowed.  Distrust
+    blocked if its distrust is at least ``least_distrust`` and exceeds
+    ``threshold`` times its trust, else allowed.  By default, a single blocked
+    host thus reaches hosts up to two links away that it shares with no other;
+    several add up.  Distrust
     starts at hosts whose every page the rules block, trust at hosts with a
     page that they allow and none that they block.  Where the rows leave that
-    open, as for a host without any, pages that other hosts link to count too.  Null urls and html
-    have an empty host and no links.  Repeated rows give repeated results.
+    open, as for a host without any, pages that other hosts link to count too.
+    Null urls and html have an empty host and no links.  Repeated rows give
+    repeated results.
     """
     shared_folder(pages.sparkSession)
     host, path = url_parts(F.col(url_col))
@@ -105,13 +106,13 @@ def judge_pages(pages: DataFrame, rules: list[Rule], *, threshold: float = 1.0,
     ruled = (own.unionByName(linked).groupBy("host").agg(F.collect_set("own").alias("own"), F.collect_set("linked").alias("linked"))
              .select(F.coalesce(seeded(F.col("own")), seeded(F.array_union("own", "linked"))).alias("way"), "host")
              .filter("way IS NOT NULL"))
-    seeds = ruled.join(ruled.groupBy("way").agg(F.count("*").alias("n")), "way").select("way", "host", (1 / F.col("n")).alias("score"))
     ways = (links.select(F.lit("trust").alias("way"), "src", "dst", "n")
             .unionByName(links.select(F.lit("distrust").alias("way"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n")))
-    scores = (propagate(ways, seeds).groupBy("host")
+    scores = (propagate(ways, ruled).groupBy("host")
               .agg(*[F.coalesce(F.sum(F.when(F.col("way") == way, F.col("score"))), F.lit(0.0)).alias(way)
                      for way in ("trust", "distrust")]))
     scored = judged.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
-    by_links = F.when(F.col("distrust") > threshold * F.col("trust"), "block").otherwise("allow")
+    distrusted = (F.col("distrust") >= least_distrust) & (F.col("distrust") > threshold * F.col("trust"))
+    by_links = F.when(distrusted, "block").otherwise("allow")
     return scored.select(id_col, "host", "path", F.col("ruling.rule").alias("rule"),
                          F.coalesce("ruling.verdict", by_links).alias("verdict"), "trust", "distrust")

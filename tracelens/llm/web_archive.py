@@ -97,16 +97,16 @@ def record(page: int | None, url: str | None, payload: bytes, digest: str, refer
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def parse_record(packed: bytes) -> tuple[int | None, int, str, str, int | None]:
+def parse_record(packed: bytes) -> tuple[str | None, int, str, str, str | None]:
     """Page, payload size, payload digest, record type and page referred to."""
     head, _, block = zlib.decompress(packed, 31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(text) if (text := fields.get(name, "")[len("<urn:page:"):-1]) else None
+    page = lambda name: fields.get(name, "")[len("<urn:page:"):-1] or None
     digest, size = fields["WARC-Payload-Digest"].removeprefix("sha256:"), int(http.rpartition(b": ")[2])
     if fields["WARC-Type"] == "response" and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
         raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    return number("WARC-Record-ID"), size, digest, fields["WARC-Type"], number("WARC-Refers-To")
+    return page("WARC-Record-ID"), size, digest, fields["WARC-Type"], page("WARC-Refers-To")
 
 
 def write_packages(pages: DataFrame, folder: str, *, id_col: str = "page_id", url_col: str = "url",
@@ -124,15 +124,16 @@ def write_packages(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
               .agg(F.min("page").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first"))
     # Only digests of repeated payloads are joined; a very common one is split by the skew join.
     marked = (rows.join(shared, "digest", "left")
-              .select("page", "url", "payload", "digest", F.expr("IF(page != first, first, NULL)").alias("refers_to")))
+              # Ids travel as text: pandas would turn longs beside nulls into doubles.
+              .select(F.col("page").cast("string"), "url", "payload", "digest",
+                      F.expr("IF(page != first, first, NULL)").cast("string").alias("refers_to")))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         archive, index = io.BytesIO(), []
         for frame in frames:
             for page, url, payload, digest, refers_to in frame.astype(object).where(frame.notna(), None).itertuples(index=False):
                 start = archive.tell()
-                archive.write(record(None if page is None else int(page), url, payload, digest,
-                                     None if refers_to is None else int(refers_to), date))
+                archive.write(record(page, url, payload, digest, refers_to, date))
                 index.append({"offset": start, "length": archive.tell() - start, "digest": digest, "url": url})
                 if archive.tell() >= PACKAGE_BYTES:
                     yield close(archive, index)
@@ -169,12 +170,13 @@ def read_packages(packages: DataFrame) -> DataFrame:
                         file.seek(places[ARCHIVE][0] + entry["offset"])
                         rows.append(parse_record(file.read(entry["length"])))
                 page, size, digest, kind, refers_to = zip(*rows)
-                yield pd.DataFrame({"page_id": pd.array(page, "Int64"), "payload_bytes": size, "payload_digest": digest,
-                                    "record_type": kind, "refers_to": pd.array(refers_to, "Int64")})
+                yield pd.DataFrame({"page_id": pd.Series(page, dtype=object), "payload_bytes": size, "payload_digest": digest,
+                                    "record_type": kind, "refers_to": pd.Series(refers_to, dtype=object)})
 
     # One task per package; a partitioning by key would be merged into few tasks.
-    return packages.repartition(max(1, packages.count())).mapInPandas(
-        read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    records = packages.repartition(max(1, packages.count())).mapInPandas(
+        read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    return records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
