@@ -11,17 +11,28 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.llm import bpe, mixing, passages, quality, queries, simhash
 from tracelens.session import shared_folder
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one: a stage's own columns can't
+    replace given ones of their names."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The given columns again, except for those that a stage changed."""
+    return rows.select(*[changed.get(c, F.col("text") if c == "text" else F.col("_row")[c]).alias(c) for c in columns])
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the current policy of quality rules keeps."""
     queries.prepare(spark)
-    return quality.ledger(docs).filter(~quality.fails(quality.POLICIES["v1"])).select(*docs.columns)
+    return unpacked(quality.ledger(packed(docs)).filter(~quality.fails(quality.POLICIES["v1"])), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,10 +49,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Documents without the passages that earlier ones hold.  Untouched texts
     keep their white space; documents with no word left go."""
     queries.prepare(spark)
-    cut = passages.remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("n_chars"))}
-    return cut.filter("n_words > n_removed").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    cut = passages.remove_repeated_passages(packed(docs)).filter("n_words > n_removed")
+    was_cut = F.col("n_removed") > 0
+    text = F.when(was_cut, F.col("kept_text")).otherwise(F.col("text"))
+    n_chars = F.when(was_cut, F.length("kept_text").cast("long")).otherwise(F.col("_row")["n_chars"])
+    return unpacked(cut, docs.columns, text=text, n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
