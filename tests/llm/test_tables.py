@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import math
 import random
 import zipfile
 from collections import defaultdict
@@ -211,3 +212,14 @@ def test_mix_of_few_rows(spark):
     docs = spark.createDataFrame([(1, None, "a b"), (1, None, "a b"), (None, "x", None)], "doc_id long, source string, text string")
     assert sorted(r.taken for r in mixing.mix(docs, weight(1), share=9.0).collect()) == [0, 4, 4]
     assert mixing.mix(docs.filter("doc_id > 5"), weight(1), share=1.5).count() == 0
+
+
+def test_more_vectors_have_more_buckets_and_stay_found():
+    rng = np.random.default_rng(1)
+    x, z = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, 500, 64)))
+    z -= (z * x).sum(axis=1, keepdims=True) * x
+    near = 0.98 * x + math.sqrt(1 - 0.98**2) * z / np.linalg.norm(z, axis=1, keepdims=True)
+    for n in (10, 10**6, 10**10):
+        assert math.prod(vector_links.hash_sizes(64, n)) >= n
+        a, b = (vector_links.bucket_codes(v, 10, n).reshape(500, 10, 2) for v in (x, near))
+        assert (a[:, :, :, None] == b[:, :, None]).any(axis=(1, 2, 3)).mean() >= 0.97

@@ -175,7 +175,7 @@ def test_licences(documents):
                      licences.SENTENCES["mit-grant"].replace(" to deal", "\nto deal"), "",
                      licences.SENTENCES["mit-condition"], "", licences.SENTENCES["mit-warranty"]])
     bsd = " ".join(licences.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")).replace("met: ", "met:\n 1. ")
-    given = {mit: ["MIT"], bsd: ["BSD-3-Clause"], bsd.rpartition("Neither")[0]: ["BSD-2-Clause"],
+    given = {mit: ["MIT"], bsd: ["BSD-3-Clause"], bsd.rpartition("may be used")[0]: ["BSD-2-Clause"],
              "some text\nLicensed under CC BY-NC 4.0.\nall RIGHTS  reserved.\nmore": ["CC-BY-NC-4.0", "all-rights-reserved"],
              licences.SENTENCES["mit-condition"]: [], "The MIT License is short.": []}
     found = {r.doc_id: r.licences for r in licences.recognise(documents(ODD + list(given))).collect()}
@@ -203,7 +203,25 @@ def test_common_notices_and_texts(text, want):
     assert licences.licences(text)[0] == want
 
 
-@pytest.mark.parametrize("holder", ["name of the University", "name of Some Firm Inc.", "names of the authors"])
+def test_a_long_licence_text_states_nothing_more():
+    first, last = licences.TEXTS["gpl-3-text"]
+    notice = "\nlicensed under the MIT License.\n"
+    body = "some terms. " * 20_000
+    for end in (last, "END OF TERMS AND CONDITIONS"):
+        assert licences.licences(first + body + notice + body + end)[0] == ["GPL-3.0-only"]
+        assert licences.licences(first + body + end + notice)[0] == ["GPL-3.0-only", "MIT"]
+    assert licences.licences(first + notice)[0] == ["GPL-3.0-only", "MIT"]
+
+
+def test_rules_alone_decide(monkeypatch):
+    text = "Licensed under the MIT License. Licensed under the Apache License, version 2.0."
+    assert licences.licences(text) == (["Apache-2.0", "MIT"], ["notice MIT", "notice Apache-2.0"])
+    both = ["notice MIT", "notice Apache-2.0"]
+    monkeypatch.setitem(licences.STARTING, "notice MIT", [("MIT", both[:1]), ("MIT AND Apache-2.0", both)])
+    assert licences.licences(text)[0] == ["MIT AND Apache-2.0"]
+
+
+@pytest.mark.parametrize("holder", ["name of the University", "name of Some Firm Inc.", "names of the authors", "name of " + "one and " * 60])
 def test_bsd_names_any_holder(holder):
     text = " ".join(licences.SENTENCES[s] + "." for s in ("bsd-grant", "bsd-source", "bsd-binary"))
     text += (f" 3. Neither the {holder} nor the names of its contributors may be used to endorse or promote products derived "
@@ -252,3 +270,19 @@ def test_repeated_and_missing_ids(documents):
     assert quality.ledger(docs).count() == 4
     digest = hashlib.sha256(text.encode()).hexdigest()
     assert passages.remove_repeated_passages(docs, sketch_bits=20).filter(F.sha2("kept_text", 256) == digest).count() == 3
+
+
+@pytest.mark.parametrize("n", [10, 10**8])
+def test_close_fingerprints_share_a_variant(n):
+    rng, masks = random.Random(7), simhash.variant_masks(4, n)
+    assert all(m.bit_count() >= 20 + 8 * (n > 10) for m in masks)
+    for _ in range(2000):
+        apart = sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4)))
+        assert any(apart & m == 0 for m in masks)
+
+
+def test_crowded_variants_find_the_same_links(documents, monkeypatch):
+    docs = documents(texts(8))
+    want = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs, 4, 4).collect()}
+    monkeypatch.setattr(simhash, "CROWDED", 0)
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs, 4, 4).collect()} == want

@@ -1,10 +1,12 @@
 """Recognition of licences by their wording.
 
 Texts are reduced to words, with marks where lines and sentences end, and
-searched for the known sentences of licence texts and for notices that name a
+searched for known sentences: those of licence texts, and notices that name a
 licence, such as "released under the MIT License".  Both may run over the ends
-of lines and start anywhere.  Licence rules are ordered sequences of found
-sentences; unknown ones in between, such as names or addresses, don't matter.
+of lines and start anywhere.  Every sentence has an identifier, a notice that of
+the licence it names.  Rules alone decide: each is a licence and the ordered
+identifiers that state it.  Unknown sentences in between, such as names or
+addresses, don't matter.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Identifier and wording of the known sentences, or of the part of them that
-#: doesn't vary; ``<...>`` stands for up to 40 words, such as the holder's name.
+#: doesn't vary, whatever names of holders stand before it.
 SENTENCES = {
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and '
                  'associated documentation files (the "Software"), to deal in the Software without restriction',
@@ -28,8 +30,8 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice",
     "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following",
-    "bsd-names": "Neither the <names> may be used to endorse or promote products derived from this software without "
-                 "specific prior written permission.",
+    "bsd-names": "may be used to endorse or promote products derived from this software without specific prior "
+                 "written permission.",
     "bsd-author": "may not be used to endorse or promote products derived from this software without specific prior "
                   "written permission.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -49,7 +51,7 @@ SENTENCES = {
     "epl-2-text": "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE "
                   "PUBLIC LICENSE",
     "cc0-text": 'the person associating CC0 with a Work (the "Affirmer")',
-    "cc0-waiver": "To the extent possible under law, <holder> has waived all copyright and related or neighboring rights to",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
     "unlicense-text": "This is free and unencumbered software released into the public domain.",
     "zlib-text": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
                  "and to alter it and redistribute it freely",
@@ -57,7 +59,8 @@ SENTENCES = {
                   "software and accompanying documentation covered by this license",
 }
 #: First and last sentence of licence texts that hold a notice for others to
-#: use.  What lies between them, that notice included, states nothing more.
+#: use.  What lies between them, that notice included, states nothing more.  A
+#: text without its last sentence reaches to the end of its terms.
 TEXTS = {
     "gpl-1-text": ("By contrast, our General Public License is intended to guarantee your freedom to share and change",
                    "That's all there is to it!"),
@@ -74,8 +77,9 @@ TEXTS = {
     "lgpl-3-text": ("This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3",
                     "permanent authorization for you to choose that version for the Library."),
 }
+TERMS_END = "END OF TERMS AND CONDITIONS"
 #: Licence, and the sentences that state it, in their order.  Of rules that
-#: begin at the same sentence the longest holds.
+#: begin at the same sentence the longest holds.  Rules for notices follow below.
 RULES = [
     ("MIT", ["mit-grant", "mit-condition", "mit-warranty"]),
     ("MIT-0", ["mit-grant", "mit-warranty"]),
@@ -123,6 +127,12 @@ NAMED = {
     "BSD-4-Clause": "bsd 4 clause|(?:4|four) clause bsd|original bsd", "BSD": "bsd(?! style)",
     "ISC": "isc", "Unlicense": "unlicense", "Zlib": "zlib", "BSL-1.0": "boost software|bsl 1 0",
 }
+#: Versions that notices may name, besides none.
+VERSIONS = {"GPL": ("1.0", "2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("1.0", "3.0"), "Apache": ("1.0", "1.1", "2.0"),
+            "MPL": ("1.0", "1.1", "2.0"), "EPL": ("1.0", "2.0"), "CC": ("1.0", "2.0", "2.5", "3.0", "4.0")}
+RULES += [(licence, [f"notice {licence}"]) for licence in [*NAMED, *VERSIONED, *[
+    f"{name}-{version}{later}" for name in VERSIONED for version in VERSIONS[name.partition("-")[0]]
+    for later in (("-only", "-or-later") if "GPL" in name else ("",))]]]
 
 #: Ends of sentences: a stop before white space, a line without words.
 END = re.compile(r"(?<=[.!?])\s+|\n[^\w\n]*(?=\n)")
@@ -144,8 +154,7 @@ def pattern(words: str) -> str:
 
 
 def wording(sentence: str) -> str:
-    parts = [re.escape(OTHER.sub(" ", part.lower()).strip()).replace(r"\ ", " ") for part in re.split("<.*?>", sentence)]
-    return pattern(r" (?:[^\x20\n\0]+ ){1,40}?".join(parts)) + r"(?![a-z0-9])"
+    return pattern(re.escape(OTHER.sub(" ", sentence.lower()).strip()).replace(r"\ ", " ")) + r"(?![a-z0-9])"
 
 
 # A number without "version" before it must stand on the line of the name.
@@ -169,8 +178,8 @@ NEGATED = ("not", "never", "no longer")
 # Every pattern begins with a letter or mark of its own, and its group is empty
 # and comes last: so the search can pass over most places at once.
 KNOWN = ([(name, wording(s)) for name, s in sorted(SENTENCES.items(), key=lambda item: -len(item[1]))]
-         + [(name, wording(first) + "(?:" + "|".join(rf"(?s:.){{0,60000}}?{wording(end)}" for end in (last, "END OF TERMS AND CONDITIONS")) + ")?")
-            for name, (first, last) in TEXTS.items()]
+         + [(name, wording(first)) for name, (first, _) in TEXTS.items()]
+         + [(last, wording(last)) for last in dict.fromkeys([*[last for _, last in TEXTS.values()], TERMS_END])]
          + [("reserved", mark + pattern("all rights reserved") + r"(?=[\n\0])") for mark in (r"\n", r"\0")]
          + [("notice", pattern(lead + LEAD_END)) for lead in LEADS]
          # A line or heading that only says which licence holds.
@@ -179,6 +188,10 @@ SEARCH = re.compile("|".join(f"{p}()" for _, p in KNOWN))
 LABEL = re.compile(pattern("license ") + LISTED.pattern + pattern("(?: license)?") + r"(?=[\n\0])")
 
 
+ENDS = {TERMS_END, *[last for _, last in TEXTS.values()]}
+STARTING = {first: [(licence, rule) for licence, rule in RULES if rule[0] == first] for first in {rule[0] for _, rule in RULES}}
+
+
 def named(notice: str) -> Iterator[str]:
     """The licences that a notice names.  One of several versions, named without any, is given without."""
     for found in NAMES.finditer(notice + "\n"):
@@ -192,9 +205,9 @@ def named(notice: str) -> Iterator[str]:
         yield licence
 
 
-def licences(text: str) -> tuple[list[str], list[str]]:
-    """Licences in code-point order, and in text order the identifiers of the
-    known sentences and, for notices, ``notice`` and the licence."""
+def sentences(text: str) -> list[str]:
+    """Identifiers of the known sentences in text order, outside of licence texts'
+    own notices."""
     names, words = [], normalised(text)
     for found in SEARCH.finditer(words):
         name, start = KNOWN[found.lastindex - 1][0], found.start()
@@ -205,10 +218,25 @@ def licences(text: str) -> tuple[list[str], list[str]]:
         elif (listed := (LABEL if name == "label" else LISTED).match(words, found.end())) and not words.endswith(
                 NEGATED, max(0, start - 12), max(0, start - 1)):
             names += [f"notice {licence}" for licence in named(listed[0])]
-    stated, at = {name.removeprefix("notice ") for name in names if name.startswith("notice ")}, 0
+    ends, after = {}, [0] * len(names)      # where each text that begins here ends
+    for at in range(len(names) - 1, -1, -1):
+        ends[names[at]] = at
+        if names[at] in TEXTS:
+            after[at] = ends.get(TEXTS[names[at]][1], ends.get(TERMS_END, at))
+    kept, at = [], 0
+    while at < len(names):
+        if names[at] not in ENDS:
+            kept.append(names[at])
+        at = max(at, after[at]) + 1
+    return kept
+
+
+def licences(text: str) -> tuple[list[str], list[str]]:
+    """Licences in code-point order, and the known sentences in text order."""
+    names, stated, at = sentences(text), set(), 0
     while at < len(names):
-        fitting = [(len(rule), licence) for licence, rule in RULES if names[at:at + len(rule)] == rule]
-        size, licence = max(fitting, default=(1, None))
+        size, licence = max(((len(rule), licence) for licence, rule in STARTING.get(names[at], [])
+                             if names[at:at + len(rule)] == rule), default=(1, None))
         stated |= {licence} - {None}
         at += size
     return sorted(stated), names

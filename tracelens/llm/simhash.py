@@ -6,6 +6,9 @@ cut into ``max_bits // 2 + 1`` segments, two such fingerprints have a segment
 in which they differ by one bit at most.  Each segment is therefore indexed
 once per bit with that bit left out; close fingerprints share such a variant,
 an equality join brings them together, and their full distance is verified.
+A variant has about 20 bits.  Where there are so many fingerprints that strangers
+would crowd it, it also takes in one part of the other segments: of ``max_bits +
+1`` parts, close fingerprints have one in common.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from tracelens.operators.graph import connected_components
 from tracelens.session import shared_folder
 
 SEED = 42
+CROWDED = 8     # fingerprints that share a short variant by chance
 
 
 def text_fingerprint(text: bytes, shingle_words: int) -> int:
@@ -53,10 +57,22 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return fingerprints(text.cast("binary"))
 
 
-def segments(max_bits: int) -> list[int]:
-    """Masks of the fingerprint's segments: so few that one differs by a bit at most."""
-    cuts = np.linspace(0, 64, max_bits // 2 + 2).astype(int).tolist()
-    return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+def split(bits: list[int], parts: int) -> list[int]:
+    """Masks that deal the given bits into parts of about equal size."""
+    return [sum(1 << bit for bit in part.tolist()) for part in np.array_split(bits, parts)]
+
+
+def variant_masks(max_bits: int, n: int) -> list[int]:
+    """What each variant of a fingerprint keeps, for ``n`` fingerprints.
+
+    Segments are so few that one differs by a bit at most.
+    """
+    masks = []
+    for segment in split(list(range(64)), max_bits // 2 + 1):
+        inside, outside = ([bit for bit in range(64) if (segment >> bit & 1) == own] for own in (1, 0))
+        crowded = n > CROWDED << len(inside) - 1 and outside
+        masks += [segment & ~(1 << bit) | part for bit in inside for part in (split(outside, max_bits + 1) if crowded else [0])]
+    return masks
 
 
 def signed(mask: int) -> int:
@@ -69,9 +85,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     ``prints`` has one row ``(fp, id)`` per distinct fingerprint.  A crowd of
     close fingerprints gets one link per member and cell, not all its pairs.
     """
-    masks = [signed(m & ~(1 << bit)) for m in segments(max_bits) for bit in range(64) if m >> bit & 1]
-    variants = F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks]))
-    # Spread first: every row becomes 64, and few small partitions would hold them all.
+    masks = variant_masks(max_bits, prints.count())
+    variants = F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(signed(m))) for m in masks]))
+    # Spread first: every row becomes 64 or more, and few small partitions would hold them all.
     spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     members = spread.select("fp", "id", variants.alias("variant", "value"))
 
@@ -100,7 +116,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, *,
     """
     shared_folder(docs.sparkSession)
     marked = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")).checkpoint()
-    prints = marked.groupBy("fp").agg(F.min("id").alias("id"))
+    prints = marked.groupBy("fp").agg(F.min("id").alias("id")).checkpoint()
     named = prints.filter("id IS NOT NULL")
     linked = connected_components(named, close_fingerprints(named, max_bits))
     groups = prints.join(linked, "id", "left").select("fp", "component")

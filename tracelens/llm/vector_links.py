@@ -2,8 +2,8 @@
 
 Every vector is turned by fast Hadamard rotations with random signs; the axis
 that the turned vector lies closest to, with its sign, is one hash.  A table
-joins ``hashes`` of them into a bucket, and each vector also enters the bucket
-of its second choice (multiprobe).  Vectors that share a bucket are candidate
+joins several of them into a bucket, the more vectors the more, and each vector
+also enters the bucket of its second choice (multiprobe).  Vectors that share a bucket are candidate
 pairs; their cosine is verified in double precision.  A pair that shares
 several buckets counts in the first of them only, so links are counted exactly
 without listing them.
@@ -11,6 +11,7 @@ without listing them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +34,24 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def bucket_codes(vectors: np.ndarray, tables: int, hashes: int, seed: int = 7) -> np.ndarray:
+def hash_sizes(width: int, n: int) -> list[int]:
+    """How many values each hash of a table keeps apart, for ``n`` vectors.
+
+    There are at least two whole hashes, and from there on a bucket for about
+    every vector: so buckets don't fill up as the table grows.
+    """
+    sizes = [2 * width, 2 * width]
+    while (wanted := -(-n // math.prod(sizes))) > 1 and width > 1 and math.prod(sizes) < 2**48:
+        sizes.append(min(wanted, 2 * width))
+    return sizes
+
+
+def bucket_codes(vectors: np.ndarray, tables: int, n: int, seed: int = 7) -> np.ndarray:
     """Buckets of every vector: per table the one of its closest axes, then the
     one with the least certain of them replaced by the second closest axis."""
     width = 1 << max(0, int(vectors.shape[1] - 1).bit_length())
+    sizes = hash_sizes(width, n)
+    hashes = len(sizes)
     x = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
     rng, each = np.random.default_rng(seed), np.arange(len(x))
     codes = np.empty((len(x), tables, 2), np.int64)
@@ -58,13 +73,13 @@ def bucket_codes(vectors: np.ndarray, tables: int, hashes: int, seed: int = 7) -
         weakest = doubt.argmin(axis=1)
         probe = first.copy()
         probe[each, weakest] = second[each, weakest]
-        scale = (2 * width) ** np.arange(hashes)
-        codes[:, table, 0], codes[:, table, 1] = first @ scale, probe @ scale
+        scale = np.cumprod([1, *sizes[:-1]])
+        codes[:, table, 0], codes[:, table, 1] = first % sizes @ scale, probe % sizes @ scale
     return codes.reshape(len(x), -1)
 
 
 def close_vectors(vectors: DataFrame, threshold: float, *, id_col: str = "vec_id", vector_col: str = "embedding",
-                  label_col: str = "label", tables: int = 10, hashes: int = 2) -> DataFrame:
+                  label_col: str = "label", tables: int = 10) -> DataFrame:
     """``(id_col, n_links, component_id, kept)``, one row per row of ``vectors``.
 
     Vectors of equal, non-null label link at a cosine of ``threshold`` or
@@ -85,11 +100,12 @@ def close_vectors(vectors: DataFrame, threshold: float, *, id_col: str = "vec_id
     distinct = (rows.filter("vector IS NOT NULL").groupBy("label", "vector")
                 .agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
                 .withColumn("item", F.monotonically_increasing_id()).checkpoint())
+    n = distinct.count()
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, part in frame.groupby(frame["vector"].map(len)):
-                codes = bucket_codes(_unit(part["vector"]), tables, hashes)
+                codes = bucket_codes(_unit(part["vector"]), tables, n)
                 yield part.assign(codes=list(codes))
 
     coded = distinct.select("item", "label", "copies", "vector").mapInPandas(
