@@ -116,16 +116,17 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def sketches_for(docs: DataFrame, size: int, most_bits: int) -> tuple[int, int]:
-    """Cells of a sketch row, as a power of two, and the number of sketches, so
-    that there are at least two cells for every anchor to count.
+    """Cells of a sketch row, as a power of two, and the number of sketches.
 
-    Anchors change about twice in as many windows as a window holds runs; words
-    are taken to have six bytes with their space.
+    Memory allowing, a row has eight cells for every anchor to count; only where
+    it would have fewer than two, there are more sketches.  Anchors change about
+    twice in as many windows as a window holds runs; words are taken to have six
+    bytes with their space.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    wanted = (2 * 2 * text_bytes // (6 * (max(0, size - ANCHOR_WORDS) + 2))).bit_length()
-    bits = min(max(wanted, SKETCH_BITS[0]), most_bits)
-    return bits, 1 << max(0, wanted - bits)
+    anchors = 2 * text_bytes // (6 * (max(0, size - ANCHOR_WORDS) + 2))
+    bits = min(max((8 * anchors).bit_length(), SKETCH_BITS[0]), most_bits)
+    return bits, 1 << max(0, (2 * anchors).bit_length() - bits)
 
 
 def repeated_cells(docs: DataFrame, size: int, bits: int, part: int, parts: int) -> DataFrame:
