@@ -8,7 +8,7 @@ import pytest
 from helpers import assert_same_rows, data_dir, duck_query
 
 MODULES = ["machines", "scheduling", "recovery", "resources", "load", "runs", "allocation", "consistency", "placement",
-           "recommendations"]
+           "recommendations", "causes", "interference", "regressions"]
 
 
 def _cases():

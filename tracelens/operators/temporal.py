@@ -187,6 +187,43 @@ def latest_before(rows: DataFrame, states: DataFrame, *, keys: list[str], time:
     return both.withColumn(out, F.last(out, ignorenulls=True).over(upto)).drop("_t")
 
 
+def greatest_near(points: DataFrame, events: DataFrame, *, keys: list[str], time: str, within: int,
+                  value: str, owner: list[str]) -> DataFrame:
+    """The greatest ``value`` among events close to each point that belong to other owners.
+
+    Close means of the same ``keys`` and at most ``within`` away, before or after.
+    Time is cut into blocks of twice ``within``, so a point's surroundings are the
+    end of one block and the start of the next, and running maxima from both ends
+    of every block answer for all points: no point meets each of its events, and a
+    key's events are spread over its blocks.  Every point comes back twice, once
+    for each block, with the value found there in ``near`` (null for none).
+    """
+    width = 2 * within
+    moved = F.col(time) - width     # room for the latest times
+    own = F.struct(*owner)
+    probes = F.array(F.struct((moved + within).alias("_at"), F.lit(True).alias("_from_start")),
+                     F.struct((moved - within).alias("_at"), F.lit(False).alias("_from_start")))
+    rows = (points.select("*", F.inline(probes))
+            .unionByName(events.select(*keys, moved.alias("_at"), F.struct(value, own.alias("owner")).alias("_event")),
+                         allowMissingColumns=True)
+            .withColumn("_block", F.col("_at") - F.pmod("_at", F.lit(width))))
+    block = Window.partitionBy(*keys, "_block")
+    found = []
+    for order in (F.asc("_at"), F.desc("_at")):
+        in_order = block.orderBy(order, F.desc("_event"))      # events before the points of their time
+        upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        best, side = F.max("_event").over(upto), len(found)
+        before = F.max("_event").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumns({f"_best{side}": best, f"_before{side}": before})
+        # Whatever an event of another owner beats, or fails to beat, may be second.
+        beaten = F.when(F.col("_event.owner") != F.col(f"_before{side}.owner"), F.least("_event", f"_before{side}"))
+        rows = rows.withColumn(f"_beaten{side}", beaten).withColumn(f"_second{side}", F.max(f"_beaten{side}").over(upto))
+        found.append(F.when(F.col(f"_best{side}.owner") != own, F.col(f"_best{side}.{value}"))
+                     .otherwise(F.col(f"_second{side}.{value}")))
+    near = F.when(F.col("_from_start"), found[0]).otherwise(found[1])
+    return rows.filter(F.col("_from_start").isNotNull()).select(*points.columns, near.alias("near"))
+
+
 # ---------------------------------------------------------------------------
 # Running totals over a global order without a single-partition window
 # ---------------------------------------------------------------------------

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import pct
+from tracelens.functions import pct, ratio
 from tracelens.operators import keyed_running_sum, latest_before
 from tracelens.plans.jobs import as_table
-from tracelens.schema import AFTER_WINDOW, EVICT, LOST, SCHEDULE, TASK_KEY, US_PER_SECOND, WINDOW_END, WINDOW_START
+from tracelens.schema import AFTER_WINDOW, EVICT, FAIL, LOST, SCHEDULE, TASK_KEY, US_PER_SECOND, WINDOW_END, WINDOW_START
 from tracelens.sources.tables import read_table
 
 
@@ -86,6 +86,21 @@ def run_survival(task_events: DataFrame, bucket_us: int = 10 * US_PER_SECOND) ->
                          F.when(share < 1, F.exp("log_cum")).otherwise(F.lit(0.0)).alias("survival"))
 
 
+def failure_prone_machines(task_events: DataFrame) -> DataFrame:
+    """Failed runs per machine, beside the number expected of the same jobs' runs.
+
+    Each run counts with the share of its job's runs that failed anywhere in the
+    cluster, so a machine is not blamed for the jobs it was given.
+    """
+    per_job = (task_runs(task_events).groupBy("job_id", "machine_id")
+               .agg(F.count("*").alias("n_runs"), F.sum(F.col("end_event").eqNullSafe(FAIL).cast("long")).alias("n_failed")))
+    of_job = Window.partitionBy("job_id")      # one row per machine that the job ran on
+    expected = F.col("n_runs") * F.sum("n_failed").over(of_job) / F.sum("n_runs").over(of_job)
+    return (per_job.withColumn("expected", expected).filter(F.col("machine_id").isNotNull()).groupBy("machine_id")
+            .agg(F.sum("n_runs").alias("n_runs"), F.sum("n_failed").alias("n_failed"), F.sum("expected").alias("expected_failures"))
+            .withColumn("ratio", ratio("n_failed", "expected_failures")))
+
+
 TASK_RUNS_SQL = """
 WITH starts AS (
   SELECT job_id, task_index, time AS start_time, max(machine_id) AS machine_id,
@@ -127,6 +142,14 @@ SELECT scheduling_class, duration_us, n_at_risk, n_evicted,
        product(1 - n_evicted / n_at_risk) OVER (PARTITION BY scheduling_class ORDER BY duration_us) AS survival
 FROM steps WHERE n_evicted > 0
 """
+FAILURE_PRONE_MACHINES_SQL = f"""
+WITH runs AS ({TASK_RUNS_SQL}),
+judged AS (SELECT machine_id, coalesce(end_event = 3, false)::INT AS failed,
+                  avg(coalesce(end_event = 3, false)::INT) OVER (PARTITION BY job_id) AS share FROM runs)
+SELECT machine_id, count(*) AS n_runs, sum(failed)::BIGINT AS n_failed, sum(share) AS expected_failures,
+       sum(failed) / nullif(sum(share), 0) AS ratio
+FROM judged WHERE machine_id IS NOT NULL GROUP BY 1
+"""
 
 
 def task_runs_job(spark: SparkSession, trace_dir: str, table: str | None = None) -> DataFrame:
@@ -140,3 +163,7 @@ def wasted_compute_job(spark: SparkSession, trace_dir: str) -> DataFrame:
 
 def run_survival_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     return run_survival(read_table(spark, trace_dir, "task_events"))
+
+
+def failure_prone_machines_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return failure_prone_machines(read_table(spark, trace_dir, "task_events"))
