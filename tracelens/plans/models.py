@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracelens.plans.jobs import as_table
 from tracelens.plans.load import machine_capacity
 from tracelens.schema import EVICT, TASK_KEY, US_PER_DAY, US_PER_HOUR, WINDOW_START
 from tracelens.sources.tables import read_table
@@ -66,8 +67,10 @@ def score_eviction_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def eviction_risk_model(task_events: DataFrame) -> DataFrame:
-    """Fit on every task and return each task's eviction risk score."""
-    features = eviction_features(task_events).cache()
+    """Fit on every task and return each task's eviction risk score.
+
+    The features are written as a table, which training reads several times."""
+    features = as_table(task_events.sparkSession, eviction_features(task_events), "eviction_features")
     model = fit_eviction_risk(features)
     return score_eviction_risk(model, features)
 
