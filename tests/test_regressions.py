@@ -98,3 +98,20 @@ def test_store_keeps_nulls_sorts_keys_and_replaces_lists(spark, tmp_path):
     assert store.get("entries").count() == 3
     (folder / "_SUCCESS").rename(folder / "_unfinished")
     assert store.get("entries").count() == 0 and store.read().select("key").distinct().count() == 2
+
+
+def stream_plan(writer):
+    """The physical plan of a stream's last micro-batch."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query._jsq.explainInternal(False)
+
+
+def test_streamed_recovery_runs_no_python_per_task(spark, tmp_path):
+    table(spark, "task_events", [dict(time=WINDOW_START + i, event_type=(FAIL, SCHEDULE)[i % 2], machine_id=i, job_id=i // 4,
+                                      task_index=0, priority=0) for i in range(400)]).write.parquet(str(tmp_path / "landing"))
+    events = S.read_arriving(spark, str(tmp_path / "landing"), "task_events")
+    plan = stream_plan(S.stream_failure_recovery(events, str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    found = S.failure_recovery_table(spark, str(tmp_path / "out")).first()
+    assert (found.n, found.n_changed, found.min_us, found.max_us) == (200, 200, 1, 1)

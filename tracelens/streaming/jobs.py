@@ -14,16 +14,13 @@ matching ``*_table`` function reads the maintained table back.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tracelens.functions import pct, trace_bucket, trace_hour
 from tracelens.plans.machines import machine_state_columns
-from tracelens.session import ship_package
 from tracelens.sources.ingest import ANY_AGE
 from tracelens.schema import AFTER_WINDOW, EVICT, FAIL, SCHEDULE, TABLES, USAGE_STEP_US, WINDOW_START
 from tracelens.streaming.state import current_state, upsert_writer
@@ -149,46 +146,31 @@ RECOVERY_OUT = T.StructType([
     T.StructField("job_id", T.LongType()), T.StructField("task_index", T.LongType()),
     T.StructField("delays", T.ArrayType(T.LongType())),
     T.StructField("changed", T.ArrayType(T.IntegerType()))])
-RECOVERY_STATE = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())),
-    T.StructField("types", T.ArrayType(T.LongType())),
-    T.StructField("machines", T.ArrayType(T.LongType()))])
-
-
-def _recover(key, batches, state: GroupState):
-    """Merge a task's new FAIL/SCHEDULE rows into its state and emit all of
-    its reschedules.  A task's rows are few, so the per-task sort is small."""
-    frames = [b[["time", "event_type", "machine_id"]] for b in batches]
-    if state.exists:
-        times, types, machines = state.get
-        frames.append(pd.DataFrame({"time": list(times), "event_type": list(types),
-                                    "machine_id": list(machines)}))
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates()
-    rows = rows.assign(_m=rows["machine_id"].astype("int64").astype(str))
-    rows = rows.sort_values(["time", "event_type", "_m"], kind="mergesort").reset_index(drop=True)
-    state.update((rows["time"].astype("int64").tolist(), rows["event_type"].astype("int64").tolist(),
-                  rows["machine_id"].astype("int64").tolist()))
-    # Whole 64-bit integers throughout: ids that differ by one stay apart.
-    time, kind, machine = (rows[c].to_numpy("int64") for c in ("time", "event_type", "machine_id"))
-    hit = (kind[:-1] == FAIL) & (kind[1:] == SCHEDULE)
-    delays = (time[1:] - time[:-1])[hit].tolist()
-    changed = (machine[1:] != machine[:-1])[hit].astype("int32").tolist()
-    yield pd.DataFrame({"job_id": [key[0]], "task_index": [key[1]],
-                        "delays": [delays], "changed": [changed]})
 
 
 def stream_failure_recovery(task_events: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
     """Reschedules per task, maintained with per-task state as rows arrive.
 
-    Rows are de-duplicated inside the task state, so repeats change nothing,
-    and a late row re-sorts only its own task.
+    The state of a task is the set of its FAIL and SCHEDULE rows, so repeats
+    change nothing, and a late row re-sorts only its own task.  A task's rows
+    are few, so the sort is small.
     """
-    ship_package(task_events.sparkSession)
-    rows = (task_events.select("job_id", "task_index", "time", "event_type", "machine_id")
-            .dropna().filter(F.col("event_type").isin(FAIL, SCHEDULE)))
-    per_task = rows.groupBy("job_id", "task_index").applyInPandasWithState(
-        _recover, RECOVERY_OUT, RECOVERY_STATE, "update", GroupStateTimeout.NoTimeout)
-    return _upsert(per_task, out, checkpoint)
+    # Whole 64-bit integers throughout: ids that differ by one stay apart.
+    event = F.struct("time", "event_type", F.col("machine_id").cast("string").alias("machine"))
+    per_task = (task_events.select("job_id", "task_index", "time", "event_type", "machine_id")
+                .dropna().filter(F.col("event_type").isin(FAIL, SCHEDULE))
+                .groupBy("job_id", "task_index").agg(F.sort_array(F.collect_set(event)).alias("events")))
+
+    def reschedule(event: Column, following: Column) -> Column:
+        pair = (event["event_type"] == FAIL) & (following["event_type"] == SCHEDULE)
+        return F.when(pair, F.struct((following["time"] - event["time"]).alias("delay"),
+                                     (following["machine"] != event["machine"]).cast("int").alias("changed")))
+
+    following = F.slice("events", 2, F.size("events"))
+    found = F.array_compact(F.zip_with("events", following, reschedule))
+    return _upsert(per_task.select("job_id", "task_index", found.alias("r"))
+                   .select("job_id", "task_index", F.col("r.delay").alias("delays"), F.col("r.changed").alias("changed")),
+                   out, checkpoint)
 
 
 def failure_recovery_table(spark: SparkSession, out: str) -> DataFrame:
