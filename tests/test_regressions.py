@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tracelens import streaming as S
 from tracelens.operators.graph import connected_components
-from tracelens.plans import machines, resources, scheduling
+from tracelens.plans import load, machines, resources, scheduling
 from tracelens.plans.jobs import store_lists, store_parallel_lists
 from tracelens.schema import FAIL, SCHEDULE, TABLES, WINDOW_START
 from tracelens.sources.ingest import incremental_ingest, ingested_parts
 from tracelens.sources.result_store import ResultStore
+from tracelens.sources.validation import parse_lines
 
 
 def table(spark, name, rows):
@@ -115,3 +116,13 @@ def test_streamed_recovery_runs_no_python_per_task(spark, tmp_path):
     assert "StateStoreSave" in plan and "Pandas" not in plan
     found = S.failure_recovery_table(spark, str(tmp_path / "out")).first()
     assert (found.n, found.n_changed, found.min_us, found.max_us) == (200, 200, 1, 1)
+
+
+def test_raw_line_is_split_once(spark):
+    # Lines made up for the test; one number is corrupted on purpose.
+    lines = spark.createDataFrame([("1, 7 ,0,p,0.5,0.5",), ("n/a,7,0,p,0.5,",), ("",)], "value string")
+    rows = parse_lines(lines, TABLES["machine_events"])
+    bad = rows.filter(F.col("time").isNull() | F.col("machine_id").isNull() | F.col("event_type").isNull())
+    assert bad._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    assert sorted(r["_raw"] for r in bad.collect()) == ["", "n/a,7,0,p,0.5,"]
+    assert [tuple(r) for r in rows.filter("time = 1").collect()] == [("1, 7 ,0,p,0.5,0.5", 1, 7, 0, "p", 0.5, 0.5)]

@@ -20,19 +20,22 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     Fields are first split as text (quotes respected), then each is trimmed
     and converted with ``try_cast``: text that is not a number gives null
-    instead of failing the job.
+    instead of failing the job.  Each line is split once, whatever the number
+    of fields that a later filter asks for.
     """
     text_schema = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
-    parsed = lines.withColumn("_f", F.from_csv(F.col("value"), text_schema,
-                                               {"nullValue": "", "emptyValue": "", "mode": "PERMISSIVE"}))
+    fields = F.from_csv(F.col("value"), text_schema, {"nullValue": "", "emptyValue": "", "mode": "PERMISSIVE"})
+    # Filters move below a struct's fields, and would split the line again for
+    # every field they name; they stay above a generator.
+    parsed = lines.select(F.col("value").alias("_raw"), F.inline_outer(F.array(fields)))
     typed = []
     for f in schema.fields:
-        raw = F.col(f"_f.`{f.name}`")
+        raw = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
             typed.append(raw.alias(f.name))
         else:
             typed.append(F.trim(raw).try_cast(f.dataType).alias(f.name))
-    return parsed.select(F.col("value").alias("_raw"), *typed)
+    return parsed.select("_raw", *typed)
 
 
 def validate_parts(spark: SparkSession, landing_root: str, output_root: str, quarantine_root: str,
