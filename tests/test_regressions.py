@@ -126,3 +126,17 @@ def test_raw_line_is_split_once(spark):
     assert bad._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
     assert sorted(r["_raw"] for r in bad.collect()) == ["", "n/a,7,0,p,0.5,"]
     assert [tuple(r) for r in rows.filter("time = 1").collect()] == [("1, 7 ,0,p,0.5,0.5", 1, 7, 0, "p", 0.5, 0.5)]
+
+
+def test_usage_windows_hold_no_state_between_batches(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / d) for d in ("landing", "out", "checkpoint"))
+    usage = [dict(start_time=WINDOW_START + i, end_time=WINDOW_START + 9, job_id=1, task_index=0, machine_id=i % 2, cpu_rate=0.5)
+             for i in range(4)]
+    for rows in (usage, usage[:1]):
+        table(spark, "task_usage", rows).write.mode("append").parquet(landing)
+        plan = stream_plan(S.stream_usage_windows(S.read_arriving(spark, landing, "task_usage"), out, checkpoint))
+        assert "StateStore" not in plan
+    # A batch written again after a failure doesn't count twice.
+    again = spark.read.parquet(f"{out}/batch_id=1")
+    again.drop("attempt").write.parquet(f"{out}/batch_id=1/attempt=again")
+    assert [tuple(r) for r in S.usage_windows_table(spark, out).collect()] == [(0, 5, 2.5, None, 2)]

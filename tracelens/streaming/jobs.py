@@ -5,8 +5,9 @@ checkpoint records the files already taken and the state of each
 aggregation, so a stopped query resumes without losing or doubling rows.
 No watermark is set: trace time is not arrival time, a row may arrive
 arbitrarily late and must still count.  State stays bounded by the number of
-keys (hours x classes, windows x machines, machines, tasks), never by rows,
-except for exact de-duplication, which must remember every distinct row.
+keys (hours x classes, machines, tasks), never by rows, except for exact
+de-duplication, which must remember every distinct row.  Usage windows keep
+no state: their sums are added up when the table is read.
 
 Each stream function returns a ``DataStreamWriter`` ready to start; the
 matching ``*_table`` function reads the maintained table back.
@@ -23,7 +24,7 @@ from tracelens.functions import pct, trace_bucket, trace_hour
 from tracelens.plans.machines import machine_state_columns
 from tracelens.sources.ingest import ANY_AGE
 from tracelens.schema import AFTER_WINDOW, EVICT, FAIL, SCHEDULE, TABLES, USAGE_STEP_US, WINDOW_START
-from tracelens.streaming.state import current_state, upsert_writer
+from tracelens.streaming.state import batch_parts, current_state, upsert_writer
 
 
 def read_arriving(spark: SparkSession, landing: str, table: str,
@@ -73,19 +74,26 @@ USAGE_WINDOW_PARTS = T.StructType([
 
 
 def stream_usage_windows(task_usage: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
-    """Per (five-minute window, machine) partial sums, updated as rows arrive.
+    """Per (five-minute window, machine) partial sums, appended as rows arrive.
 
     Keeping the machine in the key makes the distinct machine count of a
-    window exact: it is the number of keys of that window.
+    window exact: it is the number of machines of that window.  There are
+    nearly as many keys as rows, too many to hold in memory between batches,
+    so each batch writes the sums of its own rows.
     """
-    agg = (task_usage.groupBy(trace_bucket("start_time", USAGE_STEP_US).alias("window"), "machine_id")
-           .agg(F.count("*").alias("n_rows"), F.sum("cpu_rate").alias("cpu"),
-                F.sum("canonical_memory_usage").alias("mem")))
-    return _upsert(agg, out, checkpoint)
+    write = upsert_writer(out)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(trace_bucket("start_time", USAGE_STEP_US).alias("window"), "machine_id")
+              .agg(F.count("*").alias("n_rows"), F.sum("cpu_rate").alias("cpu"),
+                   F.sum("canonical_memory_usage").alias("mem")), batch_id)
+
+    return task_usage.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
 
 
 def usage_windows_table(spark: SparkSession, out: str) -> DataFrame:
-    parts = current_state(spark, out, ["window", "machine_id"], USAGE_WINDOW_PARTS)
+    parts = (batch_parts(spark, out, ["window", "machine_id"], USAGE_WINDOW_PARTS).groupBy("window", "machine_id")
+             .agg(*[F.sum(c).alias(c) for c in ("n_rows", "cpu", "mem")]))
     return parts.groupBy("window").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.sum("cpu").alias("cpu"),
         F.sum("mem").alias("mem"), F.count("*").alias("n_machines"))

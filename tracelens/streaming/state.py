@@ -6,6 +6,9 @@ to its own folder ``<path>/batch_id=<n>/<attempt>``; a batch that is
 replayed after a failure writes identical rows under the same batch id, so
 nothing is lost or counted twice.  :func:`current_state` reads the table
 back with the latest batch's row for every key.
+
+Sums and counts need no state in memory: each batch appends what its own rows
+add up to, and :func:`batch_parts` reads that back, to be added over the batches.
 """
 
 from __future__ import annotations
@@ -26,15 +29,26 @@ def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of all attempts, with their batch id."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
+    return spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*/attempt=*")
+
+
+def batch_parts(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """One row per key and batch, however often the batch was written."""
+    values = [c for c in schema.fieldNames() if c not in keys]
+    return _written(spark, path, schema).groupBy(*keys, "batch_id").agg(*[F.max(c).alias(c) for c in values])
+
+
 def current_state(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The latest row per key over all batches written by :func:`upsert_writer`.
 
     Rows of one batch id are identical across attempts, so any of them is
     the key's value; the latest batch id wins.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
-                                               T.StructField("attempt", T.StringType())])
-    rows = spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*/attempt=*")
+    rows = _written(spark, path, schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
