@@ -1,7 +1,9 @@
 """Task runs, and what is judged by them, on small tables written out by hand."""
 
 import random
+import tracemalloc
 
+import pandas as pd
 import pytest
 
 from fixtures import S, frame
@@ -152,3 +154,16 @@ def test_quantiles_of_usage_that_ends_after_the_window(spark):
     machines = frame(spark, "machine_events", [{"time": 0, "machine_id": 1, "event_type": 0, "cpus": 1.0}])
     usage = frame(spark, "task_usage", [{"start_time": 0, "end_time": 2**63 - 1, "job_id": 1, "task_index": 0, "machine_id": 1, "cpu_rate": 0.5}])
     assert [r.p95_utilization for r in load.machine_utilization_quantiles(machines, usage).collect()] == [0.5]
+
+
+def test_sets_of_constraints_take_little_memory():
+    machines = pd.DataFrame([(m, 0, "a", str(m)) for m in range(50)], columns=["machine_id", "time", "attribute_name", "value"])
+    n = 3000
+    asked = pd.DataFrame({"set_id": [f"{i:064d}" for i in range(n)], "time": 5, "constraints": [
+        [dict(comparison_operator=0, attribute_name="a", value=str(i % 60))] for i in range(n)]})
+    tracemalloc.start()
+    counted = placement.count_asked(machines, asked)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted["n"].tolist() == [int(i % 60 < 50) for i in range(n)]
+    assert peak < 1000 * n

@@ -21,7 +21,7 @@ from tracelens.session import ship_package
 from tracelens.sources.tables import read_table
 
 INTEGER = re.compile(r"-?[0-9]+")
-ROWS_PER_PART = 200_000     # attribute rows whose machines share one set of bitmaps
+ROWS_PER_PART = 200_000     # attribute rows whose machines share one set of bitmaps; constraints asked of them at once
 
 
 def satisfies(value: str, operator: int, wanted: str) -> bool:
@@ -77,6 +77,16 @@ class PeriodIndex:
         return begun - np.searchsorted(np.sort(self.ends[left & ~self.last]), times, "right")
 
 
+def count_asked(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    """Of the machines in ``rows``, how many meet each set of constraints at each time."""
+    n = np.zeros(len(asked), "int64")
+    if len(rows) and len(asked):
+        index, sets, times = PeriodIndex(rows), asked["constraints"].to_numpy(), asked["time"].to_numpy()
+        for own in asked.groupby("set_id").indices.values():    # sets are many: no frame for each
+            n[own] = index.count([(c["comparison_operator"], c["attribute_name"], c["value"]) for c in sets[own[0]]], times[own])
+    return asked[["set_id", "time"]].astype({"set_id": object}).assign(n=n)
+
+
 def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes: DataFrame, parts: int = 1) -> DataFrame:
     """Per constrained task, its distinct constraints and the machines that met
     them all when it was first submitted.
@@ -98,17 +108,8 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
                   .select("machine_id", "attribute_name", "time", "latest.value",
                           F.pmod(F.xxhash64("machine_id"), F.lit(parts)).cast("int").alias("part"), every.alias("share")))
 
-    def count(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or asked.empty:
-            return asked[["set_id", "time"]].astype({"set_id": object}).assign(n=0)
-        index = PeriodIndex(rows)
-        counts = [own[["set_id", "time"]].assign(n=index.count(
-            [(c["comparison_operator"], c["attribute_name"], c["value"]) for c in own["constraints"].iloc[0]], own["time"].to_numpy()))
-            for _, own in asked.groupby("set_id")]
-        return pd.concat(counts)
-
     counted = (attributes.groupBy("part", "share").cogroup(asked.groupBy("part", "share"))
-               .applyInPandas(count, "set_id string, time long, n long").groupBy("set_id", "time").agg(F.sum("n").alias("n")))
+               .applyInPandas(count_asked, "set_id string, time long, n long").groupBy("set_id", "time").agg(F.sum("n").alias("n")))
     return (tasks.join(counted, ["set_id", "time"], "left")
             .select(*TASK_KEY, F.size("constraints").cast("long").alias("n_constraints"), F.coalesce("n", F.lit(0)).alias("n_eligible")))
 
@@ -141,6 +142,6 @@ FROM tasks t
 
 def constraint_eligible_machines_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     ship_package(spark)
-    attributes = read_table(spark, trace_dir, "machine_attributes")
-    parts = attributes.count() // ROWS_PER_PART + 1
-    return constraint_eligible_machines(read_table(spark, trace_dir, "task_constraints"), attributes, parts)
+    constraints, attributes = (read_table(spark, trace_dir, t) for t in ("task_constraints", "machine_attributes"))
+    parts = max(constraints.count(), attributes.count()) // ROWS_PER_PART + 1
+    return constraint_eligible_machines(constraints, attributes, parts)
