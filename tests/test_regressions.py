@@ -140,3 +140,13 @@ def test_usage_windows_hold_no_state_between_batches(spark, tmp_path):
     again = spark.read.parquet(f"{out}/batch_id=1")
     again.drop("attempt").write.parquet(f"{out}/batch_id=1/attempt=again")
     assert [tuple(r) for r in S.usage_windows_table(spark, out).collect()] == [(0, 5, 2.5, None, 2)]
+
+
+def test_utilization_quantiles_group_no_single_intervals(spark):
+    events = table(spark, "machine_events", [dict(time=0, machine_id=1, event_type=0, cpus=1.0)])
+    usage = table(spark, "task_usage", [dict(start_time=a, end_time=b, job_id=1, task_index=0, machine_id=1, cpu_rate=v)
+                                        for a, b, v in ((0, 3, 0.25), (3, 5, 0.5), (5, 7, 0.25), (7, 10, 0.75))])
+    found = load.machine_utilization_quantiles(events, usage)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Aggregate [" in x and "utilization" in x.split("]")[0]]
+    assert [tuple(r) for r in found.collect()] == [("cpu", 1, 10, 0.25, 0.75)]

@@ -147,9 +147,10 @@ def machine_utilization_quantiles(machine_events: DataFrame, task_usage: DataFra
     for that share of its observed time, idle gaps included.
     """
     levels = (_loaded_intervals(machine_events, task_usage, LOAD_RESOURCES)
-              .groupBy("resource", "machine_id", "utilization")
-              .agg(F.sum(F.col("end_time") - F.col("start_time")).alias("us")))
+              .select("resource", "machine_id", "utilization", (F.col("end_time") - F.col("start_time")).alias("us")))
     machine = Window.partitionBy("resource", "machine_id")
+    # In order of utilization, a row's sum takes in all rows of equal utilization:
+    # they need no grouping, whose table would hold nearly every interval.
     shares = levels.select("resource", "machine_id", "utilization", F.sum("us").over(machine).alias("total"),
                            F.sum("us").over(machine.orderBy("utilization")).alias("upto"))
     exact = "decimal(20,0)"   # a hundred times the longest span exceeds a long
